@@ -81,3 +81,59 @@ def late_arrival_stats(spark: SparkSession, source: str, grace_s: float = 60.0)
         F.count(F.lit(1)).alias("records"),
         F.count_if(F.col("lag") > F.lit(grace_s)).alias("late_records"),
         F.max("lag").alias("max_lag_seconds"))
+
+
+# Reference SQL (DuckDB) for the jobs above, at their default parameters.
+_REF = inputs.REFERENCE_CTES
+_AS_OF = "TIMESTAMP '2026-03-03 15:00:00'"
+
+TOPIC_SLICE_SQL = """
+SELECT key, value, "partition", "offset", timezone('UTC', "timestamp") AS "timestamp" FROM order_feed
+WHERE "partition" = 0 AND "offset" >= 0 AND "offset" < 10"""
+
+FEED_DEDUP_SQL = """
+SELECT key, value, "partition", "offset", timezone('UTC', "timestamp") AS "timestamp" FROM status_feed
+QUALIFY row_number() OVER (PARTITION BY key, value ORDER BY "timestamp", "partition", "offset") = 1"""
+
+JSON_DECODE_STATUSES_SQL = _REF + """
+, d AS (SELECT "partition", "offset", value, j,
+               CASE WHEN value IS NOT NULL THEN j IS NOT NULL AND coalesce(json_extract_string(j, '$.id'), '') <> '' END
+                 AS valid
+        FROM status_raw)
+SELECT "partition", "offset", valid,
+       CASE WHEN valid THEN json_extract_string(j, '$.id') END AS id,
+       CASE WHEN valid THEN json_extract_string(j, '$.updatedAt') END AS updatedAt,
+       CASE WHEN valid THEN json_extract_string(j, '$.status') END AS status,
+       CASE WHEN NOT valid THEN value END AS raw
+FROM d"""
+
+EVENT_TIME_PARSE_SQL = _REF + 'SELECT "partition", "offset", updatedAt, ts FROM status_dec'
+
+VISIBLE_STATUSES_SQL = _REF + f'SELECT "partition", "offset", id, status, ts FROM statuses WHERE ts < {_AS_OF}'
+
+_REASONS = """
+SELECT '{feed}' AS feed, key, value, arrival, "partition", "offset",
+       {ts} AS ts,
+       CASE WHEN value IS NULL THEN 'null_value' WHEN j IS NULL THEN 'malformed'
+            WHEN coalesce(json_extract_string(j, '$.id'), '') = '' THEN 'no_id'
+            WHEN {ts} IS NULL THEN 'bad_time' ELSE 'valid' END AS reason
+FROM {raw}"""
+
+_ALL_REASONS = " UNION ALL ".join(
+    _REASONS.format(feed=f, raw=r, ts=inputs.sql_instant(f"json_extract_string(j, '$.{t}')"))
+    for f, r, t in (("order_feed", "order_raw", "createdAt"), ("status_feed", "status_raw", "updatedAt"),
+                    ("ping_feed", "ping_raw", "updatedAt")))
+
+FEED_QUALITY_REPORT_SQL = _REF + f"""
+, q AS ({_ALL_REASONS}),
+r AS (SELECT feed, CASE WHEN reason = 'valid' AND row_number() OVER (
+                          PARTITION BY feed, key, value ORDER BY arrival, "partition", "offset") > 1
+                        THEN 'repeat' ELSE reason END AS reason
+      FROM q)
+SELECT feed, reason, count(*) AS records FROM r GROUP BY feed, reason"""
+
+LATE_ARRIVAL_STATS_SQL = _REF + f"""
+, q AS ({_ALL_REASONS}),
+v AS (SELECT feed, (epoch_ms(arrival) - epoch_ms(ts)) / 1000.0 AS lag FROM q WHERE reason = 'valid')
+SELECT feed, count(*) AS records, count(*) FILTER (WHERE lag > 60) AS late_records, max(lag) AS max_lag_seconds
+FROM v GROUP BY feed"""

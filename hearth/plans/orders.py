@@ -105,3 +105,107 @@ def order_window_overview(spark: SparkSession, source: str, as_of: str = DEFAULT
     wins = windows.hopping_windows(seen.where(F.col("ts") >= start), size_s, 1)
     total = seen.agg(F.count(F.lit(1)).alias("totalOrders"))
     return windows.window_overview(wins, total, as_of, size_s)
+
+
+# Reference SQL (DuckDB) for the jobs above, at their default parameters.
+_REF = inputs.REFERENCE_CTES
+_AS_OF = "TIMESTAMP '2026-03-03 15:00:00'"
+_END = "TIMESTAMP '2026-03-04 00:00:00'"
+_ORDER_COLS = "id, userId, deliveryLat, deliveryLon, items, price, productsOrdered, totalQuantity, ts"
+
+INGEST_ORDERS_SQL = _REF + f"SELECT {_ORDER_COLS} FROM orders"
+
+RETENTION_EXPIRE_SQL = _REF + f"SELECT {_ORDER_COLS} FROM orders WHERE ts > {_END} - INTERVAL 1 DAY"
+
+RECENT_ORDERS_SQL = _REF + (
+    f"SELECT id, userId, price, ts FROM orders WHERE ts > {_AS_OF} - INTERVAL 1 HOUR AND ts < {_AS_OF}")
+
+PLACED_STATUS_SQL = _REF + "SELECT id, 'PLACED_ORDER' AS status, createdAt AS updatedAt, ts FROM orders"
+
+FORMAT_TIME_SQL = _REF + "SELECT id, ts, strftime(ts, '%Y-%m-%d %H:%M:%S') AS ts_text FROM orders"
+
+TIME_BUCKETS_SQL = _REF + (
+    "SELECT id, ts, date_trunc('minute', ts) AS ts_minute, date_trunc('hour', ts) AS ts_hour, "
+    "CAST(ts AS DATE) AS ts_date FROM orders")
+
+ORDER_TOTAL_CHECK_SQL = _REF + """
+, totals AS (
+  SELECT id, price,
+    CASE WHEN list_bool_or(list_transform(items, lambda x: x.quantity IS NULL OR x.price IS NULL)) THEN NULL
+         ELSE CAST(round_even(coalesce(list_sum(list_transform(items,
+                lambda x: CAST(x.quantity AS DECIMAL(12,0)) * CAST(x.price AS DECIMAL(24,6)))), 0), 2) AS DECIMAL(18,2))
+    END AS items_total
+  FROM orders)
+SELECT id, price, items_total, CAST(price AS DECIMAL(38,6)) = CAST(items_total AS DECIMAL(38,6)) AS matches
+FROM totals"""
+
+ITEMS_JSON_SQL = _REF + "SELECT id, CAST(to_json(items) AS VARCHAR) AS items_json FROM orders"
+
+EXPLODE_ITEMS_SQL = _REF + "SELECT orderId, line_no, productId, quantity, price, ts FROM lines"
+
+ORDER_DESTINATION_SQL = _REF + """
+SELECT o.id, o.userId, CAST(d.lat AS DOUBLE) AS lat, CAST(d.lon AS DOUBLE) AS lon
+FROM orders o LEFT JOIN diners d ON o.userId = d.id"""
+
+TOTAL_ORDERS_SQL = _REF + (
+    f"SELECT count(*) AS totalOrders FROM orders WHERE ts > {_AS_OF} - INTERVAL 1 DAY AND ts < {_AS_OF}")
+
+_OVERVIEW = f"""
+SELECT count(*) FILTER (WHERE ts > {_AS_OF} - INTERVAL 1 MINUTE) AS events1Min,
+       count(*) FILTER (WHERE ts > {_AS_OF} - INTERVAL 2 MINUTE AND ts <= {_AS_OF} - INTERVAL 1 MINUTE) AS events1Min2Min,
+       coalesce(sum(price) FILTER (WHERE ts > {_AS_OF} - INTERVAL 1 MINUTE), 0.0) AS total1Min,
+       coalesce(sum(price) FILTER (WHERE ts > {_AS_OF} - INTERVAL 2 MINUTE
+                                     AND ts <= {_AS_OF} - INTERVAL 1 MINUTE), 0.0) AS total1Min2Min,
+       count(*) AS totalOrders
+FROM orders WHERE ts < {_AS_OF} AND ts > {_AS_OF} - INTERVAL 1 DAY"""
+
+PERIOD_OVERVIEW_SQL = _REF + _OVERVIEW
+
+PERIOD_DELTAS_SQL = _REF + ", o AS (" + _OVERVIEW + """)
+, k AS (SELECT events1Min AS orders, events1Min2Min AS prevOrders, total1Min AS revenue, total1Min2Min AS prevRevenue,
+        CASE WHEN events1Min = 0 THEN 0.0 ELSE total1Min / events1Min END AS avgOrderValue,
+        CASE WHEN events1Min2Min = 0 THEN 0.0 ELSE total1Min2Min / events1Min2Min END AS prevAvgOrderValue
+        FROM o)
+SELECT orders, prevOrders, revenue, prevRevenue, avgOrderValue, prevAvgOrderValue,
+       orders - prevOrders AS ordersDelta, revenue - prevRevenue AS revenueDelta,
+       avgOrderValue - prevAvgOrderValue AS avgDelta
+FROM k"""
+
+_PER_MINUTE = ("SELECT date_trunc('minute', ts) AS minute, count(*) AS orders, coalesce(sum(price), 0.0) AS revenue, "
+               "coalesce(sum(price), 0.0) / count(*) AS avgOrderValue FROM orders {where} GROUP BY 1")
+
+MINUTE_SERIES_SQL = _REF + (
+    _PER_MINUTE.format(where=f"WHERE ts > {_AS_OF} - INTERVAL 1 HOUR AND ts < {_AS_OF}")
+    + " ORDER BY minute DESC LIMIT 60")
+
+MINUTES_ALL_SQL = _REF + _PER_MINUTE.format(where="")
+
+RECENT_USERS_SQL = _REF + f"""
+SELECT CAST(row_number() OVER (ORDER BY ts DESC, id) AS INTEGER) AS rank, id, userId
+FROM orders WHERE ts < {_AS_OF} ORDER BY ts DESC, id LIMIT 50"""
+
+_WINDOWS = """
+, windows AS (
+  SELECT make_timestamp((CAST(floor(epoch_us(ts) / 1000000) AS BIGINT) - k) * 1000000) AS window_start,
+         count(*) AS orders, coalesce(sum(price), 0.0) AS revenue
+  FROM (SELECT * FROM orders {where}) o, range(0, 60) r(k)
+  GROUP BY 1)
+"""
+
+HOPPING_WINDOWS_SQL = _REF + _WINDOWS.format(where="") + (
+    "SELECT window_start, window_start + INTERVAL 60 SECOND AS window_end, orders, revenue FROM windows")
+
+RUNNING_TOTAL_SQL = _REF + "SELECT count(*) AS totalOrders FROM orders"
+
+ORDER_WINDOW_OVERVIEW_SQL = _REF + _WINDOWS.format(where=f"WHERE ts < {_AS_OF}") + f"""
+, cur AS (SELECT orders, revenue FROM windows
+          WHERE window_start >= {_AS_OF} - INTERVAL 60 SECOND AND window_start <= {_AS_OF}
+          ORDER BY window_start LIMIT 1),
+prev AS (SELECT orders, revenue FROM windows
+          WHERE window_start >= {_AS_OF} - INTERVAL 120 SECOND AND window_start <= {_AS_OF} - INTERVAL 60 SECOND
+          ORDER BY window_start LIMIT 1)
+SELECT coalesce((SELECT orders FROM cur), 0) AS currentOrders,
+       coalesce((SELECT revenue FROM cur), 0.0) AS currentRevenue,
+       coalesce((SELECT orders FROM prev), 0) AS previousOrders,
+       coalesce((SELECT revenue FROM prev), 0.0) AS previousRevenue,
+       (SELECT count(*) FROM orders WHERE ts < {_AS_OF}) AS totalOrders"""
