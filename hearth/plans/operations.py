@@ -84,6 +84,10 @@ def late_data(spark: SparkSession, source: str, trigger_s: int = 1) -> DataFrame
     dropped when it is older than the join's watermark, the smaller of the
     two inputs' watermarks.  The per-batch tables are bounded by the span
     of arrival times, not by the data size.
+
+    This models a live stream, where a batch without data advances the
+    watermark between arrivals.  A query catching up on a backlog filters
+    each batch with the previous batch's watermark and so drops fewer rows.
     """
     orders = _arrivals(spark, source, feeds.ORDER_FEED, trigger_s)
     statuses = _arrivals(spark, source, feeds.STATUS_FEED, trigger_s)
