@@ -90,53 +90,75 @@ def _valid_position(lat: Column, lon: Column) -> Column:
             & (lat >= -90) & (lat <= 90) & (lon >= -180) & (lon <= 180))
 
 
+def let(value: Column, body) -> Column:
+    """``body(v)`` with ``value`` evaluated once and bound to ``v``.
+
+    Spark does not share repeated subexpressions inside lambda functions, so
+    formulas that reuse an intermediate value bind it this way.
+    """
+    return F.transform(F.array(value), body)[0]
+
+
 def geodesic_metres(lat1: Column, lon1: Column, lat2: Column, lon2: Column,
-                    iterations: int = 40) -> Column:
+                    iterations: int = 20) -> Column:
     """Ellipsoidal (WGS84) distance in metres by Vincenty's inverse method.
 
-    The iteration on the auxiliary longitude runs a fixed number of times in
-    an ``aggregate`` fold, so the expression stays small and JVM-side.  Null
-    for missing or out-of-range coordinates; 0 for coincident points.
+    The iteration on the auxiliary longitude runs a fixed number of times
+    (it converges to machine precision within a few steps for all but
+    nearly antipodal points) in an ``aggregate`` fold; intermediate values
+    are bound once per step, so the expression stays small and JVM-side.
+    Null for missing or out-of-range coordinates; 0 for coincident points.
     """
     f, a, b = WGS84_F, WGS84_A, WGS84_B
-    phi1, phi2 = F.radians(lat1), F.radians(lat2)
-    big_l = F.radians(lon2) - F.radians(lon1)
-    u1 = F.atan((1 - f) * F.tan(phi1))
-    u2 = F.atan((1 - f) * F.tan(phi2))
-    su1, cu1, su2, cu2 = F.sin(u1), F.cos(u1), F.sin(u2), F.cos(u2)
-
-    def terms(lam: Column) -> dict[str, Column]:
-        sl, cl = F.sin(lam), F.cos(lam)
-        sin_sigma = F.sqrt((cu2 * sl) ** 2 + (cu1 * su2 - su1 * cu2 * cl) ** 2)
-        cos_sigma = su1 * su2 + cu1 * cu2 * cl
-        sigma = F.atan2(sin_sigma, cos_sigma)
-        sin_alpha = F.when(sin_sigma == 0, F.lit(0.0)).otherwise(F.try_divide(cu1 * cu2 * sl, sin_sigma))
-        cos2_alpha = 1 - sin_alpha * sin_alpha
-        cos_2sm = F.when(cos2_alpha == 0, F.lit(0.0)).otherwise(cos_sigma - F.try_divide(2 * su1 * su2, cos2_alpha))
-        return dict(sin_sigma=sin_sigma, cos_sigma=cos_sigma, sigma=sigma,
-                    sin_alpha=sin_alpha, cos2_alpha=cos2_alpha, cos_2sm=cos_2sm)
-
-    def step(lam: Column) -> Column:
-        t = terms(lam)
-        c = f / 16 * t["cos2_alpha"] * (4 + f * (4 - 3 * t["cos2_alpha"]))
-        return big_l + (1 - c) * f * t["sin_alpha"] * (
-            t["sigma"] + c * t["sin_sigma"] * (
-                t["cos_2sm"] + c * t["cos_sigma"] * (-1 + 2 * t["cos_2sm"] * t["cos_2sm"])))
-
-    def finish(lam: Column) -> Column:
-        t = terms(lam)
-        u_sq = t["cos2_alpha"] * (a * a - b * b) / (b * b)
-        big_a = 1 + u_sq / 16384 * (4096 + u_sq * (-768 + u_sq * (320 - 175 * u_sq)))
-        big_b = u_sq / 1024 * (256 + u_sq * (-128 + u_sq * (74 - 47 * u_sq)))
-        c2 = t["cos_2sm"]
-        delta_sigma = big_b * t["sin_sigma"] * (c2 + big_b / 4 * (
-            t["cos_sigma"] * (-1 + 2 * c2 * c2)
-            - big_b / 6 * c2 * (-3 + 4 * t["sin_sigma"] * t["sin_sigma"]) * (-3 + 4 * c2 * c2)))
-        return b * big_a * (t["sigma"] - delta_sigma)
-
-    # The fold appears once; its finish step turns the converged longitude
-    # into metres, so the expression tree stays linear in size.
-    metres = F.aggregate(F.array_repeat(F.lit(0), iterations), big_l, lambda acc, _: step(acc), finish)
+    u1 = F.atan((1 - f) * F.tan(F.radians(lat1)))
+    u2 = F.atan((1 - f) * F.tan(F.radians(lat2)))
+    consts = F.struct((F.radians(lon2) - F.radians(lon1)).alias("L"),
+                      F.sin(u1).alias("su1"), F.cos(u1).alias("cu1"),
+                      F.sin(u2).alias("su2"), F.cos(u2).alias("cu2"))
+
+    def terms(c: Column, lam: Column, body):
+        def with_sines(t):
+            sin_sigma = F.sqrt((c["cu2"] * t["sl"]) ** 2 + (c["cu1"] * c["su2"] - c["su1"] * c["cu2"] * t["cl"]) ** 2)
+            cos_sigma = c["su1"] * c["su2"] + c["cu1"] * c["cu2"] * t["cl"]
+            return let(F.struct(sin_sigma.alias("ss"), cos_sigma.alias("cs")), lambda g: with_sigma(t, g))
+
+        def with_sigma(t, g):
+            sin_alpha = F.when(g["ss"] == 0, F.lit(0.0)).otherwise(F.try_divide(c["cu1"] * c["cu2"] * t["sl"], g["ss"]))
+            return let(sin_alpha, lambda sa: with_alpha(g, sa))
+
+        def with_alpha(g, sa):
+            cos2_alpha = 1 - sa * sa
+            return let(cos2_alpha, lambda ca: with_cos2sm(g, sa, ca))
+
+        def with_cos2sm(g, sa, ca):
+            cos_2sm = F.when(ca == 0, F.lit(0.0)).otherwise(g["cs"] - F.try_divide(2 * c["su1"] * c["su2"], ca))
+            return let(F.struct(F.atan2(g["ss"], g["cs"]).alias("sigma"), cos_2sm.alias("c2")),
+                       lambda h: body(g, sa, ca, h))
+
+        return let(F.struct(F.sin(lam).alias("sl"), F.cos(lam).alias("cl")), with_sines)
+
+    def step(c: Column, lam: Column) -> Column:
+        def body(g, sa, ca, h):
+            cc = f / 16 * ca * (4 + f * (4 - 3 * ca))
+            return c["L"] + (1 - cc) * f * sa * (
+                h["sigma"] + cc * g["ss"] * (h["c2"] + cc * g["cs"] * (-1 + 2 * h["c2"] * h["c2"])))
+        return terms(c, lam, body)
+
+    def finish(c: Column, lam: Column) -> Column:
+        def body(g, sa, ca, h):
+            def with_ab(k):
+                bb, c2, ss = k["B"], h["c2"], g["ss"]
+                delta_sigma = bb * ss * (c2 + bb / 4 * (
+                    g["cs"] * (-1 + 2 * c2 * c2) - bb / 6 * c2 * (-3 + 4 * ss * ss) * (-3 + 4 * c2 * c2)))
+                return b * k["A"] * (h["sigma"] - delta_sigma)
+            u_sq = ca * ((a * a - b * b) / (b * b))
+            return let(u_sq, lambda u: let(F.struct(
+                (1 + u / 16384 * (4096 + u * (-768 + u * (320 - 175 * u)))).alias("A"),
+                (u / 1024 * (256 + u * (-128 + u * (74 - 47 * u)))).alias("B")), with_ab))
+        return terms(c, lam, body)
+
+    metres = let(consts, lambda c: F.aggregate(
+        F.array_repeat(F.lit(0), iterations), c["L"], lambda acc, _: step(c, acc), lambda lam: finish(c, lam)))
     valid = _valid_position(lat1, lon1) & _valid_position(lat2, lon2)
     same = (lat1 == lat2) & (lon1 == lon2)
     return F.when(valid, F.when(same, F.lit(0.0)).otherwise(metres))

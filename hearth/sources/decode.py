@@ -107,13 +107,29 @@ def reason_column(value: Column, is_object: Column, id_col: Column, ts_col: Colu
 
 
 def _decoded(records: DataFrame, wire: T.StructType, time_field: str, mode: str) -> DataFrame:
-    doc, is_object = parse_json(F.col("value"), wire, mode)
-    parsed = records.select("*", doc.alias("_doc"), is_object.alias("_is_object"))
-    ts = parse_event_time(F.col(f"_doc.{time_field}"))
+    # Separate projections keep each expensive expression (the JSON parse,
+    # the time parse) evaluated once per record: Catalyst does not merge a
+    # projection into the next when that would repeat a costly expression.
+    doc, _ = parse_json(F.col("value"), wire, mode)
+    parsed = records.select("*", doc.alias("_doc"))
+    fields = reduce(lambda a, b: a | b, [F.col(f"_doc.{f.name}").isNotNull() for f in wire.fields])
+    is_object = F.when(F.col("value").isNotNull(), F.col(f"_doc.{CORRUPT}").isNull() | fields)
+    parsed = parsed.select("*", is_object.alias("_is_object"),
+                           parse_event_time(F.col(f"_doc.{time_field}")).alias("ts"))
     return parsed.select(
-        "*",
-        ts.alias("ts"),
-        reason_column(F.col("value"), F.col("_is_object"), F.col("_doc.id"), ts).alias("reason"))
+        "*", reason_column(F.col("value"), F.col("_is_object"), F.col("_doc.id"), F.col("ts")).alias("reason"))
+
+
+def evaluated(df: DataFrame) -> DataFrame:
+    """``df`` with every column computed once per row.
+
+    Catalyst pushes a later filter below the projections that define its
+    columns and copies their definitions into the predicate, so a filter
+    on a decoded field would parse the JSON a second time.  Passing the
+    rows through a one-element ``inline`` ends that: predicates on
+    generated columns stay above the generator.
+    """
+    return df.select(F.inline(F.array(F.struct(*[F.col(c) for c in df.columns]))))
 
 
 def decode_orders(records: DataFrame, mode: str = "reject") -> DataFrame:
@@ -124,7 +140,7 @@ def decode_orders(records: DataFrame, mode: str = "reject") -> DataFrame:
         lambda x: F.struct(x["productId"].alias("productId"),
                            to_int(x["quantity"]).alias("quantity"),
                            to_double(x["price"]).alias("price")))
-    return d.select(
+    return evaluated(d.select(
         "key", "value", "partition", "offset", "timestamp", "reason",
         F.col("_doc.id").alias("id"),
         to_id(F.col("_doc.userId")).alias("userId"),
@@ -137,7 +153,7 @@ def decode_orders(records: DataFrame, mode: str = "reject") -> DataFrame:
     ).withColumns({
         "productsOrdered": items_count(F.col("items")),
         "totalQuantity": items_total_quantity(F.col("items")),
-    })
+    }))
 
 
 def decode_statuses(records: DataFrame, mode: str = "reject") -> DataFrame:
@@ -145,7 +161,7 @@ def decode_statuses(records: DataFrame, mode: str = "reject") -> DataFrame:
     d = _decoded(records, STATUS_WIRE, "updatedAt", mode)
     reason = F.when((F.col("reason") == "valid") & F.col("_doc.status").isNull(),
                     F.lit("no_status")).otherwise(F.col("reason"))
-    return d.select(
+    return evaluated(d.select(
         "key", "value", "partition", "offset", "timestamp",
         reason.alias("reason"),
         F.col("_doc.id").alias("id"),
@@ -153,7 +169,7 @@ def decode_statuses(records: DataFrame, mode: str = "reject") -> DataFrame:
         F.col("_doc.status").alias("status"),
         "ts",
         F.col("_is_object").alias("is_object"),
-    )
+    ))
 
 
 def decode_pings(records: DataFrame, mode: str = "reject") -> DataFrame:
@@ -161,7 +177,7 @@ def decode_pings(records: DataFrame, mode: str = "reject") -> DataFrame:
     d = _decoded(records, PING_WIRE, "updatedAt", mode)
     lat = to_double(F.col("_doc.deliveryLat"))
     lon = to_double(F.col("_doc.deliveryLon"))
-    return d.select(
+    return evaluated(d.select(
         "key", "value", "partition", "offset", "timestamp", "reason",
         F.col("_doc.id").alias("id"),
         lat.alias("deliveryLat"),
@@ -171,14 +187,14 @@ def decode_pings(records: DataFrame, mode: str = "reject") -> DataFrame:
         F.col("_doc.updatedAt").alias("updatedAt"),
         "ts",
         F.col("_is_object").alias("is_object"),
-    )
+    ))
 
 
 def decode_events(records: DataFrame, feed: str) -> DataFrame:
     """Any of the three event feeds reduced to ``reason`` and event time ``ts``."""
     wire, time_field = FEED_WIRES[feed]
     d = _decoded(records, wire, time_field, "reject")
-    return d.select("key", "value", "partition", "offset", "timestamp", "reason", "ts")
+    return evaluated(d.select("key", "value", "partition", "offset", "timestamp", "reason", "ts"))
 
 
 def quarantine(decoded: DataFrame) -> DataFrame:
