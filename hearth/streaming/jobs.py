@@ -15,8 +15,8 @@ Folder layout below a pipeline root (see :class:`Layout`)::
     history/date=.../batch=...         every joined order-status row
     orders_latest/date=...             latest joined status per order
     history_messages/batch=...         joined rows as keyed JSON
-    pings/date=.../batch=...           every valid ping
-    pings_quarantine/batch=...         ping records that failed decoding
+    pings/reason=.../date=.../batch=.. every ping; reason=valid is the history,
+                                       the other reasons the quarantine
     deliveries_latest/bucket=...       latest ping per order
     changes/batch=...                  product change records as received
     catalogue_latest/bucket=...        latest change per product
@@ -82,10 +82,14 @@ ORDERS_STORED = T.StructType([
 
 def _start(df: DataFrame, name: str, layout: Layout, write, trigger: dict | None,
            output_mode: str = "append") -> StreamingQuery:
+    def write_nonempty(batch: DataFrame, batch_id: int) -> None:
+        # Batches run only to move the watermark carry no rows to store.
+        if not batch.isEmpty():
+            write(batch, batch_id)
     writer = (df.writeStream.queryName(f"{name}_{abs(hash(layout.root)) % 10**8}")
               .outputMode(output_mode)
               .option("checkpointLocation", layout.checkpoint(name))
-              .foreachBatch(write))
+              .foreachBatch(write_nonempty))
     writer = writer.trigger(**(trigger or {"availableNow": True}))
     return writer.start()
 
@@ -104,8 +108,8 @@ def ingest_orders(spark: SparkSession, records: DataFrame, layout: Layout,
     by earlier batches are left out, so each order id is stored once.
     """
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
-        decoded = decode.decode_orders(batch)
+        decoded = decode.decode_orders(batch).withColumns({
+            "value": F.when(F.col("reason") != "valid", F.col("value"))}).persist()
         append_batch(decode.quarantine(decoded), layout.orders_quarantine, batch_id)
         fresh = orders_op.orders_table(decoded, with_extra=True)
         stored = read_stored(spark, layout.orders, ORDERS_STORED)
@@ -113,7 +117,7 @@ def ingest_orders(spark: SparkSession, records: DataFrame, layout: Layout,
             seen = stored.where(F.col(BATCH_COLUMN) != batch_id).select("id")
             fresh = fresh.join(seen, "id", "left_anti")
         append_batch(orders_op.with_date(fresh), layout.orders, batch_id, ("date",))
-        batch.unpersist()
+        decoded.unpersist()
     return _start(records, "ingest_orders", layout, write, trigger)
 
 
@@ -224,20 +228,40 @@ def join_statuses(spark: SparkSession, status_records: DataFrame, layout: Layout
 
 def ingest_pings(spark: SparkSession, records: DataFrame, layout: Layout,
                  trigger: dict | None = None) -> StreamingQuery:
-    """Tracker topic -> ping history, quarantine and the latest position per order."""
+    """Tracker topic -> ping history with its quarantine, and the latest position per order.
+
+    Each record is decoded once and written, valid or not, to the ``pings``
+    table partitioned by ``reason``: the ``reason=valid`` partitions are the
+    history and the others the quarantine (they keep the raw text).  The
+    latest positions are then merged from this batch's valid partition,
+    read back from storage.
+    """
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
         decoded = decode.decode_pings(batch)
-        append_batch(decode.quarantine(decoded), layout.pings_quarantine, batch_id)
-        valid = deliveries.valid_pings(decoded)
-        append_batch(valid.withColumn("date", F.to_date("ts")), layout.pings, batch_id, ("date",))
+        rejected = F.col("reason") != "valid"
+        rows = decoded.select(
+            "partition", "offset", "timestamp", *deliveries.DELIVERY_COLUMNS,
+            F.when(rejected, F.col("key")).alias("key"), F.when(rejected, F.col("value")).alias("value"),
+            F.to_date("ts").alias("date"), "reason")
+        append_batch(rows, layout.pings, batch_id, ("reason", "date"))
+        valid = (spark.read.parquet(layout.pings)
+                 .where((F.col("reason") == "valid") & (F.col(BATCH_COLUMN) == batch_id))
+                 .select("partition", "offset", "timestamp", *deliveries.DELIVERY_COLUMNS))
         latest = valid.withColumn("bucket", key_bucket(F.col("id"), LATEST_BUCKETS))
         upsert_latest(spark, layout.deliveries_latest, latest, ["id"],
                       [F.col("ts"), F.col("timestamp"), F.col("partition"), F.col("offset")], "bucket")
-        batch.unpersist()
     return _start(records, "ingest_pings", layout, write, trigger)
 
 
+def stored_pings(spark: SparkSession, layout: Layout) -> DataFrame:
+    """All valid pings stored by :func:`ingest_pings`."""
+    return spark.read.parquet(layout.pings).where(F.col("reason") == "valid")
+
+
+def quarantined_pings(spark: SparkSession, layout: Layout) -> DataFrame:
+    return spark.read.parquet(layout.pings).where(F.col("reason") != "valid")
+
+
 def hopping_windows(spark: SparkSession, layout: Layout, size: str = "60 seconds", slide: str = "1 second",
                     grace: str = "60 seconds", trigger: dict | None = None) -> StreamingQuery:
     """Order count and revenue per hopping window in one streaming aggregation.

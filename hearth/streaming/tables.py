@@ -39,13 +39,14 @@ def append_batch(df: DataFrame, path: str, batch_id: int, partition_cols: tuple[
 
 
 def upsert_latest(spark: SparkSession, path: str, new_rows: DataFrame, keys: list[str],
-                  order: list[Column], partition_col: str) -> None:
+                  order: list[Column], partition_col: str, files_per_partition: int = 4) -> None:
     """Keeps one row per key in ``path``: the greatest in ``order``.
 
     ``partition_col`` must be a function of the key.  Only partitions that
-    receive new rows are read, merged and rewritten; the merge result is
-    checkpointed to shared storage before the files it was read from are
-    replaced.
+    receive new rows are read, merged and rewritten; when stored rows are
+    merged, the result is checkpointed to shared storage before the files
+    it was read from are replaced.  Each rewritten partition gets at most
+    ``files_per_partition`` files, spread by a hash of the key.
     """
     cols = [c for c in new_rows.columns if c not in keys]
     current = read_stored(spark, path)
@@ -56,8 +57,11 @@ def upsert_latest(spark: SparkSession, path: str, new_rows: DataFrame, keys: lis
         kept = current.join(F.broadcast(touched), partition_col, "left_semi").select(*new_rows.columns)
         merged = kept.unionByName(new_rows)
     latest = latest_by(merged, keys, order, cols).select(*new_rows.columns)
-    latest = latest.checkpoint(eager=True)
-    (latest.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    if current is not None:
+        latest = latest.checkpoint(eager=True)
+    spread = F.pmod(F.xxhash64(*[F.col(k) for k in keys]), F.lit(files_per_partition))
+    (latest.repartition(F.col(partition_col), spread)
+     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(partition_col).parquet(path))
 
 
