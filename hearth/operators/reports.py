@@ -173,3 +173,20 @@ def oldest_first(df: DataFrame, cols: list[str], limit: int | None = 10) -> Data
     order = [F.col("ts").asc(), F.col("id").asc()]
     ranked = _ranked_top(df.select(*cols), order, limit, [F.col("ts"), F.col("id")])
     return ranked.select("rank", *cols)
+
+
+def stage_durations(history: DataFrame) -> DataFrame:
+    """Seconds between consecutive statuses of an order, summarised per step.
+
+    Each order's distinct (ts, status) rows are ordered by time (then
+    status); every row with a successor gives one transition.  The window
+    is partitioned by order, so it holds one order's few statuses.
+    """
+    rows = history.select("id", "ts", "status").distinct()
+    w = Window.partitionBy("id").orderBy("ts", "status")
+    steps = rows.select(F.col("status").alias("from_status"), F.lead("status").over(w).alias("to_status"),
+                        ((F.unix_millis(F.lead("ts").over(w)) - F.unix_millis("ts")) / F.lit(1000.0)).alias("seconds"))
+    return (steps.where(F.col("to_status").isNotNull())
+            .groupBy("from_status", "to_status")
+            .agg(F.count(F.lit(1)).alias("transitions"), F.min("seconds").alias("min_seconds"),
+                 F.avg("seconds").alias("avg_seconds"), F.max("seconds").alias("max_seconds")))
