@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from hearth.operators import deliveries, orders as orders_op, products, statuses as statuses_op
-from hearth.session import use_utc
+from hearth.session import spread, use_utc
 from hearth.sources import decode, feeds
 
 DEFAULT_AS_OF = "2026-03-03T15:00:00Z"
@@ -14,7 +14,7 @@ END_OF_FEED = "2026-03-04T00:00:00Z"
 
 def feed(spark: SparkSession, source: str, name: str) -> DataFrame:
     use_utc(spark)
-    return feeds.read_feed(spark, source, name)
+    return spread(feeds.read_feed(spark, source, name), "partition", "offset")
 
 
 def orders(spark: SparkSession, source: str, with_extra: bool = False) -> DataFrame:

@@ -63,3 +63,18 @@ def broadcast_if_small(df: DataFrame, max_rows: int = 1_000_000) -> DataFrame:
     if df.limit(max_rows + 1).count() <= max_rows:
         return F.broadcast(df)
     return df
+
+
+def spread(df: DataFrame, *keys: str) -> DataFrame:
+    """Spreads a scan that yields fewer partitions than the cluster has cores.
+
+    A file stored as one large row group is read by a single task, and the
+    JSON decoding that follows would run there while the other cores idle.
+    Such an input is hash-partitioned on ``keys`` over all cores first.  An
+    input with at least one partition per core is returned unchanged, so on
+    large data this adds no shuffle.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    return df.repartition(cores, *keys)

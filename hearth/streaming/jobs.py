@@ -36,6 +36,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from hearth.operators import deliveries, orders as orders_op, products, statuses as statuses_op
+from hearth.session import spread
 from hearth.sources import cdc, decode, sinks
 from hearth.sources.feeds import FEED_SCHEMA
 from hearth.streaming.tables import BATCH_COLUMN, append_batch, key_bucket, read_stored, upsert_latest
@@ -237,7 +238,7 @@ def ingest_pings(spark: SparkSession, records: DataFrame, layout: Layout,
     read back from storage.
     """
     def write(batch: DataFrame, batch_id: int) -> None:
-        decoded = decode.decode_pings(batch)
+        decoded = decode.decode_pings(spread(batch, "partition", "offset"))
         rejected = F.col("reason") != "valid"
         rows = decoded.select(
             "partition", "offset", "timestamp", *deliveries.DELIVERY_COLUMNS,
