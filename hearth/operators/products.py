@@ -5,14 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from hearth.session import broadcast_if_small
 from hearth.sources.cdc import UPSERT_OPS, image_columns, unwrap_changes
 
 PRODUCT_COLUMNS = ["id", "name", "description", "category", "price", "image", "created_at", "updated_at"]
 
-# A product catalogue far above this is not broadcast to every executor.
-BROADCAST_PRODUCT_ROWS = 2_000_000
-
 
 def current_products(changes: DataFrame) -> DataFrame:
     """The catalogue as of the latest change of every product.
@@ -84,13 +80,13 @@ def join_versions(lines: DataFrame, versions: DataFrame, at: str = "ts",
 
     Lines name products by text; only text equal to the id in decimal
     matches.  The equi-join on id carries the interval test as a join
-    condition.  Version tables are small dimensions and are broadcast
-    after a size check; otherwise both sides shuffle on the id.
+    condition.  Both sides shuffle on the id; adaptive execution measures
+    the shuffled version table and turns the join into a broadcast when it
+    is small, or else splits the partitions of very popular products.
     """
     v = versions.select(F.col("id").cast("string").alias("_pid"), F.col("id").alias("productId_num"),
                         "valid_from", "valid_to", "name", "category", "image",
                         F.col("price").alias("product_price"))
-    v = broadcast_if_small(v, BROADCAST_PRODUCT_ROWS)
     cond = ((F.col("productId") == F.col("_pid"))
             & (F.col(at) >= F.col("valid_from"))
             & (F.col("valid_to").isNull() | (F.col(at) < F.col("valid_to"))))
