@@ -5,12 +5,12 @@ from __future__ import annotations
 import datetime as dt
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hearth.operators import deliveries, statuses as statuses_op
+from hearth.operators.ranks import prior_max
 from hearth.plans import inputs
-from hearth.session import broadcast_if_small
 from hearth.sources import decode, feeds
 
 # The four tables the shop's SQL console queries, by their usual names.
@@ -70,8 +70,8 @@ def _watermarks(arrivals: DataFrame, grace_s: int) -> DataFrame:
     """Watermark in force during each micro-batch: the largest event time of
     all earlier micro-batches minus the grace."""
     per_batch = arrivals.groupBy("mb").agg(F.max("ts").alias("max_ts"))
-    w = Window.orderBy("mb").rowsBetween(Window.unboundedPreceding, -1)
-    return per_batch.select("mb", F.timestamp_add("SECOND", F.lit(-grace_s), F.max("max_ts").over(w)).alias("wm"))
+    seen = prior_max(per_batch, "mb", "max_ts", "seen")
+    return seen.select("mb", F.timestamp_add("SECOND", F.lit(-grace_s), F.col("seen")).alias("wm"))
 
 
 def late_data(spark: SparkSession, source: str, trigger_s: int = 1) -> DataFrame:
@@ -92,7 +92,7 @@ def late_data(spark: SparkSession, source: str, trigger_s: int = 1) -> DataFrame
     orders = _arrivals(spark, source, feeds.ORDER_FEED, trigger_s)
     statuses = _arrivals(spark, source, feeds.STATUS_FEED, trigger_s)
 
-    win_wm = broadcast_if_small(_watermarks(orders, WINDOW_GRACE_S))
+    win_wm = _watermarks(orders, WINDOW_GRACE_S)
     w = orders.join(win_wm, "mb", "left")
     last_end = F.timestamp_add("SECOND", F.lit(WINDOW_SIZE_S), F.date_trunc("second", F.col("ts")))
     windows = w.select(F.lit("order_feed").alias("feed"), F.lit("hopping_window").alias("operator"),
@@ -101,8 +101,7 @@ def late_data(spark: SparkSession, source: str, trigger_s: int = 1) -> DataFrame
 
     o_wm = _watermarks(orders, JOIN_GRACE_S).withColumnRenamed("wm", "wo")
     s_wm = _watermarks(statuses, JOIN_GRACE_S).withColumnRenamed("wm", "ws")
-    join_wm = broadcast_if_small(o_wm.join(s_wm, "mb", "full").select(
-        "mb", F.least("wo", "ws").alias("wm")))
+    join_wm = o_wm.join(s_wm, "mb", "full").select("mb", F.least("wo", "ws").alias("wm"))
     both = orders.unionByName(statuses)
     j = both.join(join_wm, "mb", "left")
     joins = j.select("feed", F.lit("order_status_join").alias("operator"), F.lit(JOIN_GRACE_S).alias("grace_seconds"),

@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from hearth.functions.geo import geodesic_metres, point_in_polygon, polygon_rings
-from hearth.operators.ranks import load_order_ids, order_statistics
+from hearth.operators.ranks import load_order_ids, order_statistics, prior_max
 from hearth.plans import catalogue, deliveries, feed_health, items, kitchen, orders
 from hearth.sources import decode
 
@@ -102,6 +102,19 @@ def test_order_statistics_match_sorting(spark):
             assert got[n][f"percentile{p}"] == values[n * p // 100]
 
 
+
+def test_prior_max_matches_a_running_scan(spark):
+    rng = random.Random(11)
+    keys = rng.sample(range(10_000), 500)
+    data = [(k, None if rng.random() < 0.05 else float(rng.randint(-100, 100))) for k in keys]
+    df = spark.createDataFrame(data, "k long, v double")
+    got = {r.k: r.seen for r in prior_max(df, "k", "v", "seen", partitions=7).collect()}
+    best = None
+    for k, v in sorted(data):
+        assert got[k] == best
+        if v is not None:
+            best = v if best is None else max(best, v)
+
 def test_join_window_edges(spark):
     src = folder(order_feed=[record("a", order("a", "2026-03-03T12:00:00+00:00"), 0, "2026-03-03T12:00:00Z")],
                  status_feed=[
