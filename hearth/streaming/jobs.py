@@ -81,8 +81,17 @@ ORDERS_STORED = T.StructType([
 ])
 
 
+NO_DATA_BATCHES = "spark.sql.streaming.noDataMicroBatches.enabled"
+
+
 def _start(df: DataFrame, name: str, layout: Layout, write, trigger: dict | None,
-           output_mode: str = "append") -> StreamingQuery:
+           output_mode: str = "append", data_batches_only: bool = False) -> StreamingQuery:
+    """Starts ``write`` as a ``foreachBatch`` query.
+
+    ``data_batches_only`` suits inner joins: a batch without data there only
+    evicts expired state, which the next data batch does as well, so such
+    batches are not run.  A query reads the setting once when it starts.
+    """
     def write_nonempty(batch: DataFrame, batch_id: int) -> None:
         # Batches run only to move the watermark carry no rows to store.
         if not batch.isEmpty():
@@ -92,7 +101,15 @@ def _start(df: DataFrame, name: str, layout: Layout, write, trigger: dict | None
               .option("checkpointLocation", layout.checkpoint(name))
               .foreachBatch(write_nonempty))
     writer = writer.trigger(**(trigger or {"availableNow": True}))
-    return writer.start()
+    if not data_batches_only:
+        return writer.start()
+    conf = df.sparkSession.conf
+    previous = conf.get(NO_DATA_BATCHES, "true")
+    conf.set(NO_DATA_BATCHES, "false")
+    try:
+        return writer.start()
+    finally:
+        conf.set(NO_DATA_BATCHES, previous)
 
 
 def orders_stream(spark: SparkSession, layout: Layout) -> DataFrame:
@@ -224,7 +241,7 @@ def join_statuses(spark: SparkSession, status_records: DataFrame, layout: Layout
         upsert_latest(spark, layout.orders_latest, latest, ["id"],
                       [F.col("ts"), F.col("timestamp"), F.col("partition"), F.col("offset")], "date")
         batch.unpersist()
-    return _start(rows, "join_statuses", layout, write, trigger)
+    return _start(rows, "join_statuses", layout, write, trigger, data_batches_only=True)
 
 
 def ingest_pings(spark: SparkSession, records: DataFrame, layout: Layout,
