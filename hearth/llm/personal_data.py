@@ -284,6 +284,27 @@ def find_personal_data(documents: DataFrame) -> DataFrame:
     return rows.mapInArrow(run, f"doc_id {kind}, base_spans {spans}, spans {spans}")
 
 
+def redact(documents: DataFrame) -> DataFrame:
+    """``documents`` with personal data in ``text`` replaced by its kind in angle
+    brackets.  ``n_chars``, where there is one, follows the new text."""
+    names = documents.columns
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for first in range(0, len(batch), 1000):
+                part = batch.slice(first, 1000)
+                texts = part.column(names.index("text")).to_pylist()
+                for i, (_, spans) in enumerate(find_spans([t or "" for t in texts])):
+                    for kind, start, end in sorted(spans, key=lambda s: (-s[1], -s[2])):
+                        texts[i] = f"{texts[i][:start]}<{kind}>{texts[i][end:]}"
+                columns = [pa.array(texts, c.type) if name == "text"
+                           else pa.array([None if t is None else len(t) for t in texts], c.type) if name == "n_chars"
+                           else c for name, c in zip(names, part.columns)]
+                yield pa.RecordBatch.from_arrays(columns, names)
+
+    return documents.mapInArrow(run, documents.schema)
+
+
 def document_personal_data(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Personal data in all documents: how much the patterns find of each kind,
     a digest of those spans, and all spans as text."""

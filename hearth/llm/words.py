@@ -104,10 +104,10 @@ def byte_values(data: np.ndarray) -> np.ndarray:
     return _BYTE_VALUES[data]
 
 
-def words(data: np.ndarray, offsets: np.ndarray) -> Words:
-    """The words of every text of a slice."""
+def words(data: np.ndarray, offsets: np.ndarray, is_space: np.ndarray = _IS_SPACE) -> Words:
+    """The words of every text of a slice, parted by the bytes that ``is_space`` marks."""
     inside = np.zeros(len(data) + 2, dtype=bool)
-    np.logical_not(_IS_SPACE[data], out=inside[1:-1])
+    np.logical_not(is_space[data], out=inside[1:-1])
     edge = np.zeros(len(data) + 1, dtype=bool)
     edge[offsets] = True
     starts = np.flatnonzero(inside[1:] & (~inside[:-1] | edge))
