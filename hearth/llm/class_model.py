@@ -27,7 +27,7 @@ from hearth.llm.storage import saved
 from hearth.llm.words import slices, text_buffers, words
 
 CHUNK_BYTES = 16 << 20
-RANGE_ENTRIES = 1 << 22
+RANGE_ENTRIES = 1 << 20
 CLASSES = 64
 CLUSTERED_WORDS = 1000
 EXCHANGE_ROUNDS = 8
