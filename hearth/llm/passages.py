@@ -1,7 +1,12 @@
 """Removal of passages that repeat anywhere in a corpus, byte for byte.
 
 A byte goes if it lies in a string of ``length`` bytes that also starts
-somewhere X
+somewhere else, in the same text or another.  Repeats are read off the suffix
+order of a collection of texts, cut off at ``length`` bytes and built column by
+column: every round puts one more symbol in front of each suffix, moves all of
+them to their new places as the Burrows-Wheeler transform has it, and updates
+which neighbours share their whole prefix.
+
 To spread that over a cluster, each string gets a key that depends on nothing
 but its bytes: the least hash of the 64-byte grams in it.  Equal strings have
 equal keys, so only runs of strings whose key occurs more than once are looked

@@ -245,8 +245,13 @@ def find_spans(texts: list[str]) -> list[tuple[list[Span], list[Span]]]:
         group = found[first:first + 2000]
         labels = viterbi(trained_field(), [features([w[0] for w in words]) for words in group])
         for owner, words, own in zip(owners[first:first + 2000], group, labels):
+            # Words of the patterns' spans are taken, and a span begins and ends
+            # with a word that holds a digit or @ sign.
+            taken = base[owner]
+            own = np.where([any(start < w.end() and w.start() < end for _, start, end in taken) for w in words], 0, own)
             for run in np.split(np.arange(len(own)), np.flatnonzero(np.diff(own)) + 1):
-                if own[run[0]]:
+                run = [i for i in run if own[i] and SIGNAL.search(words[i][0])]
+                if run:
                     start, end = words[run[0]].start(), words[run[-1]].end()
                     inner = texts[owner][start:end]
                     start += len(inner) - len(inner.lstrip(",;:.\"'<"))
@@ -254,9 +259,7 @@ def find_spans(texts: list[str]) -> list[tuple[list[Span], list[Span]]]:
                     extra[owner].append((LABELS[own[run[0]]], start, end))
     result = []
     for text, own, more in zip(texts, base, extra):
-        taken = sorted((start, end) for _, start, end in own)
-        kept = [s for s in more if plausible(s[0], text[s[1]:s[2]])
-                and not any(start < s[2] and s[1] < end for start, end in taken)]
+        kept = [s for s in more if plausible(s[0], text[s[1]:s[2]])]
         result.append((own, sorted(own + kept, key=lambda s: (KINDS.index(s[0]), s[1]))))
     return result
 
