@@ -11,6 +11,7 @@ from hearth.functions.time import parse_event_time
 from hearth.plans import inputs
 from hearth.plans.inputs import DEFAULT_AS_OF
 from hearth.operators.orders import before
+from hearth.session import new_run_folder
 from hearth.sources import decode, feeds
 
 EVENT_FEEDS = (feeds.ORDER_FEED, feeds.STATUS_FEED, feeds.PING_FEED)
@@ -26,7 +27,13 @@ def feed_dedup(spark: SparkSession, source: str) -> DataFrame:
 
 
 def json_decode_statuses(spark: SparkSession, source: str, mode: str = "reject") -> DataFrame:
-    return decode.status_records(inputs.feed(spark, source, feeds.STATUS_FEED), mode)
+    """Typed status records.  Those that cannot be decoded are also written to a
+    new quarantine table, with their reason; ``mode='fail'`` stops at the first."""
+    records = inputs.feed(spark, source, feeds.STATUS_FEED)
+    if mode == "reject":
+        decode.quarantine(decode.decode_statuses(records)).where("reason in ('malformed', 'no_id')").write.parquet(
+            new_run_folder(spark, "rejected-statuses"))
+    return decode.status_records(records, mode)
 
 
 def event_time_parse(spark: SparkSession, source: str) -> DataFrame:

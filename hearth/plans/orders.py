@@ -8,12 +8,8 @@ from pyspark.sql import functions as F
 from hearth.operators import orders as orders_op, reports, windows
 from hearth.plans import inputs
 from hearth.plans.inputs import DEFAULT_AS_OF, END_OF_FEED
-from hearth.session import broadcast_if_small
 from hearth.sources import feeds
 
-# Diners are a dimension; above this many rows the join shuffles instead.
-BROADCAST_DINER_ROWS = 5_000_000
-
 
 def ingest_orders(spark: SparkSession, source: str) -> DataFrame:
     """The typed orders table: one row per valid order, earliest arrival."""
@@ -55,8 +51,7 @@ def explode_items(spark: SparkSession, source: str) -> DataFrame:
 
 def order_destination(spark: SparkSession, source: str) -> DataFrame:
     diners = feeds.read_table(spark, source, feeds.DINERS).select("id", "lat", "lon")
-    return orders_op.order_destination(inputs.orders(spark, source),
-                                       broadcast_if_small(diners, BROADCAST_DINER_ROWS))
+    return orders_op.order_destination(inputs.orders(spark, source), diners)
 
 
 def total_orders(spark: SparkSession, source: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:

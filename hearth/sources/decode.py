@@ -5,7 +5,8 @@ are read as text, so a number sent as a string (or the reverse) never spoils
 the record; typed columns are derived from the text with guarded casts.
 
 Every record gets a ``reason``: ``null_value``, ``malformed`` (not a JSON
-object), ``no_id``, ``bad_time`` or ``valid``.  Invalid records are kept for a
+object), ``no_id`` (no non-empty text id), ``bad_time``, for orders
+``bad_quantity`` (a total beyond the range of int), or ``valid``.  Invalid records are kept for a
 quarantine table instead of failing the job (``mode='reject'``); with
 ``mode='fail'`` the first malformed value raises.
 """
@@ -89,14 +90,26 @@ def parse_json(value: Column, wire: T.StructType, mode: str = "reject") -> tuple
     if mode not in ("reject", "fail"):
         raise ValueError("mode must be 'reject' or 'fail'")
     schema = T.StructType(wire.fields + [T.StructField(CORRUPT, T.StringType())])
-    options = {"columnNameOfCorruptRecord": CORRUPT,
+    options = {"columnNameOfCorruptRecord": CORRUPT, "allowSingleQuotes": "false",
                "mode": "FAILFAST" if mode == "fail" else "PERMISSIVE"}
     doc = F.from_json(value, schema, options)
     any_field = reduce(lambda a, b: a | b, [doc[f.name].isNotNull() for f in wire.fields])
-    is_object = F.when(value.isNotNull(), doc[CORRUPT].isNull() | any_field)
+    is_object = F.when(value.isNotNull(), in_braces(value) & (doc[CORRUPT].isNull() | any_field))
     return doc, is_object
 
 
+def in_braces(value: Column) -> Column:
+    """Whether the text begins and ends like a JSON object; the parser itself
+    accepts blank text and ignores what follows an object."""
+    text = F.btrim(value, F.lit(" \t\r\n"))
+    return text.startswith("{") & text.endswith("}")
+
+
+def text_id(value: Column, id_col: Column) -> Column:
+    """The id if it was sent as text; numbers read as text give null."""
+    return F.when(value.rlike(r'"id"\s*:\s*"'), id_col)
+
+
 def reason_column(value: Column, is_object: Column, id_col: Column, ts_col: Column) -> Column:
     """First failing check of a record, or 'valid'."""
     return (F.when(value.isNull(), F.lit("null_value"))
@@ -113,11 +126,12 @@ def _decoded(records: DataFrame, wire: T.StructType, time_field: str, mode: str)
     doc, _ = parse_json(F.col("value"), wire, mode)
     parsed = records.select("*", doc.alias("_doc"))
     fields = reduce(lambda a, b: a | b, [F.col(f"_doc.{f.name}").isNotNull() for f in wire.fields])
-    is_object = F.when(F.col("value").isNotNull(), F.col(f"_doc.{CORRUPT}").isNull() | fields)
+    is_object = F.when(F.col("value").isNotNull(),
+                       in_braces(F.col("value")) & (F.col(f"_doc.{CORRUPT}").isNull() | fields))
     parsed = parsed.select("*", is_object.alias("_is_object"),
                            parse_event_time(F.col(f"_doc.{time_field}")).alias("ts"))
     return parsed.select(
-        "*", reason_column(F.col("value"), F.col("_is_object"), F.col("_doc.id"), F.col("ts")).alias("reason"))
+        "*", reason_column(F.col("value"), F.col("_is_object"), text_id(F.col("value"), F.col("_doc.id")), F.col("ts")).alias("reason"))
 
 
 def evaluated(df: DataFrame) -> DataFrame:
@@ -153,7 +167,8 @@ def decode_orders(records: DataFrame, mode: str = "reject") -> DataFrame:
     ).withColumns({
         "productsOrdered": items_count(F.col("items")),
         "totalQuantity": items_total_quantity(F.col("items")),
-    }))
+    }).withColumn("reason", F.when((F.col("reason") == "valid") & F.col("totalQuantity").isNull(), F.lit("bad_quantity"))
+                  .otherwise(F.col("reason"))))
 
 
 def decode_statuses(records: DataFrame, mode: str = "reject") -> DataFrame:
@@ -212,7 +227,7 @@ def status_records(records: DataFrame, mode: str = "reject") -> DataFrame:
     doc, is_object = parse_json(F.col("value"), STATUS_WIRE, mode)
     parsed = records.select("partition", "offset", "value", doc.alias("d"), is_object.alias("o"))
     valid = F.when(F.col("value").isNotNull(),
-                   F.col("o") & F.col("d.id").isNotNull() & (F.col("d.id") != ""))
+                   F.col("o") & (F.coalesce(text_id(F.col("value"), F.col("d.id")), F.lit("")) != ""))
     return parsed.select(
         "partition", "offset",
         valid.alias("valid"),
