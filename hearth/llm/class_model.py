@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from hearth.llm.storage import saved
 from hearth.llm.words import slices, text_buffers, words
 
-CHUNK_BYTES = 16 << 20
+CHUNK_BYTES = 4 << 20
 RANGE_ENTRIES = 1 << 20
 CLASSES = 64
 CLUSTERED_WORDS = 1000
