@@ -103,6 +103,37 @@ def full_sets(documents: DataFrame, size: int) -> DataFrame:
     return documents.select("doc_id", "text").mapInArrow(run, f"doc_id {kind}, shingles binary")
 
 
+def likely_rows(orders: DataFrame, percent: int) -> DataFrame:
+    """The rows of ``orders`` whose signature comes near that of a neighbour.
+
+    The bound lies five standard errors below ``percent``, so rows of similar
+    sets stay and those that only share a prefix by chance go.
+    """
+    share = percent / 100
+    enough = COMPONENTS * (share - 5 * (share * (1 - share) / COMPONENTS) ** 0.5)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        region, recent, likely = None, [], set()
+        for batch in batches:
+            out = []
+            for *row, packed in zip(*(batch.column(i).to_pylist() for i in range(5))):
+                own = np.frombuffer(packed, ">u2").astype(np.uint16)
+                if row[:2] != region:
+                    region, recent, likely = row[:2], [], set()
+                if recent:
+                    near = (np.stack([other for _, other in recent]) == own).sum(axis=1) >= enough
+                    found = [recent[i][0] for i in np.flatnonzero(near)] + [row] * bool(near.any())
+                    out += [r for r in found if r[3] not in likely]
+                    likely.update(r[3] for r in found)
+                recent = recent[-NEIGHBOURS + 1:] + [(row, own)]
+            yield pa.RecordBatch.from_arrays([pa.array([r[i] for r in out], kind) for i, kind in enumerate(
+                (pa.int32(), pa.binary(), pa.binary(), pa.int64()))], ["order", "region", "key", "node"])
+
+    return (orders.repartitionByRange("order", "key", "node").sortWithinPartitions("order", "key", "node")
+            .select("order", "region", "key", F.col("node").cast("long"), "signature")
+            .mapInArrow(run, "order int, region binary, key binary, node long"))
+
+
 class Linker:
     """Confirms links between neighbours of a sorted signature order."""
 
@@ -166,10 +197,10 @@ def near_copy_groups(documents: DataFrame, shingle_words: int = 5, percent: int
     step = 2 * COMPONENTS // ORDERS
     orders = classes.select("node", F.explode(F.sequence(F.lit(0), F.lit(ORDERS - 1))).alias("order"), "signature").select(
         "node", "order", F.substring(F.concat("signature", "signature"), F.col("order") * step + 1,
-                                     F.lit(2 * KEY_COMPONENTS)).alias("key"))
+                                     F.lit(2 * KEY_COMPONENTS)).alias("key"), "signature")
     orders = orders.withColumn("region", F.substring("key", 1, 2 * MIN_DEPTH))
     shared = orders.groupBy("order", "region").count().where("count > 1").drop("count")
-    close = saved(orders.join(shared, ["order", "region"]), "near-copy-orders")
+    close = saved(likely_rows(orders.join(shared, ["order", "region"]), percent), "near-copy-orders")
     sets = saved(full_sets(documents.join(close.select(F.col("node").alias("doc_id")).distinct(), "doc_id", "left_semi"),
                            shingle_words).withColumnRenamed("doc_id", "node"), "near-copy-sets")
 
