@@ -74,10 +74,21 @@ ENRICHED_ITEM_COLUMNS = ["orderId", "line_no", "productId", "name", "category",
                          "product_price", "quantity", "ts"]
 
 
+def changed_since(changes: DataFrame) -> DataFrame:
+    """The products that ``changes`` touch, by id text, with the earliest change time."""
+    u = unwrap_changes(changes).where(F.col("product_id").isNotNull() & F.col("ts_ms").isNotNull())
+    return (u.groupBy(F.col("product_id").cast("string").alias("changed_id"))
+            .agg(F.timestamp_millis(F.min("ts_ms")).alias("since")))
+
+
 def join_versions(lines: DataFrame, versions: DataFrame, at: str = "ts",
-                  keep_line_price: bool = False) -> DataFrame:
+                  keep_line_price: bool = False, all_lines: bool = False) -> DataFrame:
     """Attach to each line the product version in force at the line's ``at`` time.
 
+    Lines without such a version are left out, unless ``all_lines`` is set;
+    then they stay with null product columns, and every line also keeps its
+    own price and product text (``line_price``, ``ordered_id``).
+
     Lines name products by text; only text equal to the id in decimal
     matches.  The equi-join on id carries the interval test as a join
     condition.  Both sides shuffle on the id; adaptive execution measures
@@ -90,8 +101,10 @@ def join_versions(lines: DataFrame, versions: DataFrame, at: str = "ts",
     cond = ((F.col("productId") == F.col("_pid"))
             & (F.col(at) >= F.col("valid_from"))
             & (F.col("valid_to").isNull() | (F.col(at) < F.col("valid_to"))))
-    joined = lines.join(v, cond, "inner")
-    extra = [F.col("price").alias("line_price")] if keep_line_price else []
+    joined = lines.join(v, cond, "left" if all_lines else "inner")
+    extra = [F.col("price").alias("line_price")] if keep_line_price or all_lines else []
+    if all_lines:
+        extra.append(F.col("productId").alias("ordered_id"))
     return joined.select("orderId", "line_no", F.col("productId_num").alias("productId"),
                          "name", "category", "image", "product_price", "quantity", "ts", *extra)
 

@@ -8,18 +8,19 @@ and resumes from its own checkpoint.
 
 Folder layout below a pipeline root (see :class:`Layout`)::
 
-    orders/date=.../batch=...          typed orders, one row per order id
+    orders/batch=.../date=...          typed orders, one row per order id
     orders_quarantine/batch=...        order records that failed decoding
-    items/date=.../batch=...           enriched order lines (nested structs)
+    items/date=.../batch=...           order lines with their product (nested
+                                       structs); a later batch may reprice a line
     items_messages/batch=...           enriched lines as keyed JSON
     history/date=.../batch=...         every joined order-status row
-    orders_latest/date=...             latest joined status per order
+    orders_latest/batch=...            latest joined status per order and batch
     history_messages/batch=...         joined rows as keyed JSON
     pings/reason=.../date=.../batch=.. every ping; reason=valid is the history,
                                        the other reasons the quarantine
-    deliveries_latest/bucket=...       latest ping per order
+    deliveries_latest/batch=...        latest ping per order and batch
     changes/batch=...                  product change records as received
-    catalogue_latest/bucket=...        latest change per product
+    catalogue_latest/batch=...         latest change per product and batch
     windows/batch=...                  hopping-window updates
     minutes/batch=...                  per-minute updates
     running_total                      all-time order count
@@ -39,9 +40,11 @@ from hearth.operators import deliveries, orders as orders_op, products, statuses
 from hearth.session import spread
 from hearth.sources import cdc, decode, sinks
 from hearth.sources.feeds import FEED_SCHEMA
-from hearth.streaming.tables import BATCH_COLUMN, append_batch, key_bucket, read_stored, upsert_latest
+from hearth.streaming.tables import (BATCH_COLUMN, append_batch, append_latest, publish_batch, read_latest,
+                                     read_or_empty, read_stored, stream_stored)
 
-LATEST_BUCKETS = 64
+# The newest record of an order has the latest event time, then the latest arrival.
+NEWEST = ("ts", "timestamp", "partition", "offset")
 
 
 @dataclass(frozen=True)
@@ -114,7 +117,7 @@ def _start(df: DataFrame, name: str, layout: Layout, write, trigger: dict | None
 
 def orders_stream(spark: SparkSession, layout: Layout) -> DataFrame:
     """The stored orders table as a stream of newly added rows."""
-    return spark.readStream.schema(ORDERS_STORED).parquet(layout.orders)
+    return stream_stored(spark, layout.orders, ORDERS_STORED)
 
 
 def ingest_orders(spark: SparkSession, records: DataFrame, layout: Layout,
@@ -123,7 +126,9 @@ def ingest_orders(spark: SparkSession, records: DataFrame, layout: Layout,
 
     Invalid records go to the quarantine table with their reason.  Within a
     micro-batch retries collapse to the earliest arrival; ids already stored
-    by earlier batches are left out, so each order id is stored once.
+    by earlier batches are left out, so each order id is stored once.  Each
+    batch is published once, so jobs that stream the table count no order
+    twice when this job stops before it can record its progress.
     """
     def write(batch: DataFrame, batch_id: int) -> None:
         decoded = decode.decode_orders(batch).withColumns({
@@ -134,7 +139,7 @@ def ingest_orders(spark: SparkSession, records: DataFrame, layout: Layout,
         if stored is not None:
             seen = stored.where(F.col(BATCH_COLUMN) != batch_id).select("id")
             fresh = fresh.join(seen, "id", "left_anti")
-        append_batch(orders_op.with_date(fresh), layout.orders, batch_id, ("date",))
+        publish_batch(orders_op.with_date(fresh), layout.orders, batch_id, ("date",))
         decoded.unpersist()
     return _start(records, "ingest_orders", layout, write, trigger)
 
@@ -148,18 +153,18 @@ def ingest_changes(spark: SparkSession, records: DataFrame, layout: Layout,
     """
     def write(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
-        append_batch(batch.select(*FEED_SCHEMA.names), layout.changes, batch_id)
+        publish_batch(batch.select(*FEED_SCHEMA.names), layout.changes, batch_id)
         u = cdc.unwrap_changes(batch).where(F.col("envelope_ok") | F.col("envelope_ok").isNull())
         u = u.withColumn("pid", F.coalesce(F.col("product_id"), F.col("key_id"))).where(F.col("pid").isNotNull())
-        rows = u.select("pid", "offset", "op", "deleted", "after", key_bucket(F.col("pid"), 1).alias("bucket"))
-        upsert_latest(spark, layout.catalogue_latest, rows, ["pid"], [F.col("offset")], "bucket")
+        rows = u.select("pid", "offset", "op", "deleted", "after")
+        append_latest(rows, layout.catalogue_latest, batch_id, ["pid"], [F.col("offset")])
         batch.unpersist()
     return _start(records, "ingest_changes", layout, write, trigger)
 
 
 def catalogue(spark: SparkSession, layout: Layout) -> DataFrame:
     """Current products from the latest change per product."""
-    latest = spark.read.parquet(layout.catalogue_latest)
+    latest = read_latest(spark, layout.catalogue_latest, ["pid"], [F.col("offset")])
     keep = latest.where(F.col("op").isin(*cdc.UPSERT_OPS) & F.col("after").isNotNull())
     return keep.select(*cdc.image_columns("after"))
 
@@ -167,18 +172,63 @@ def catalogue(spark: SparkSession, layout: Layout) -> DataFrame:
 def ingest_items(spark: SparkSession, layout: Layout, trigger: dict | None = None) -> StreamingQuery:
     """New orders -> enriched lines priced by the product version in force at the order time.
 
-    Product versions are rebuilt from the stored change log in every
-    micro-batch, so catalogue changes are picked up as they arrive.
+    New orders and new product changes arrive as one stream.  A change can
+    arrive after orders that it applies to; the stored lines of its product
+    are then priced again, and those whose product differs are stored and
+    published once more.  Lines without a product version are stored too, so
+    that a later change can still price them.
     """
+    changes = stream_stored(spark, layout.changes, FEED_SCHEMA)
+    arrivals = (orders_stream(spark, layout).select(F.struct("id", "ts", "items").alias("order"))
+                .unionByName(changes.select(F.struct(*FEED_SCHEMA.names).alias("change")), allowMissingColumns=True))
+
     def write(batch: DataFrame, batch_id: int) -> None:
-        versions = products.product_versions(spark.read.schema(FEED_SCHEMA).parquet(layout.changes))
-        lines = orders_op.explode_items(batch)
-        enriched = products.join_versions(lines, versions, keep_line_price=True).persist()
-        stored = products.enriched_item_structs(enriched).withColumn("date", F.to_date("ts"))
-        append_batch(stored, layout.items, batch_id, ("date",))
-        append_batch(item_messages(enriched), layout.items_messages, batch_id)
-        enriched.unpersist()
-    return _start(orders_stream(spark, layout), "ingest_items", layout, write, trigger)
+        batch.persist()
+        versions = products.product_versions(read_or_empty(spark, layout.changes, FEED_SCHEMA))
+        lines = orders_op.explode_items(batch.where("order IS NOT NULL").select("order.*"))
+        rows = line_structs(products.join_versions(lines, versions, all_lines=True))
+        stored = read_stored(spark, layout.items)
+        if stored is not None:
+            earlier = newest_lines(stored.where(F.col(BATCH_COLUMN) < batch_id))
+            changed = products.changed_since(batch.where("change IS NOT NULL").select("change.*"))
+            touched = earlier.join(changed, (F.col("orderItem.productId") == F.col("changed_id"))
+                                   & (F.col("ts") >= F.col("since")))
+            again = touched.select("orderId", "line_no", "orderItem.*", "ts")
+            repriced = line_structs(products.join_versions(again, versions, all_lines=True))
+            before = touched.select("orderId", "line_no", F.col("product").alias("before"))
+            rows = rows.unionByName(repriced.join(before, ["orderId", "line_no"])
+                                    .where(~F.col("product").eqNullSafe(F.col("before"))).drop("before"))
+        rows = rows.persist()
+        append_batch(rows.withColumn("date", F.to_date("ts")), layout.items, batch_id, ("date",))
+        append_batch(item_messages(flat_lines(rows)), layout.items_messages, batch_id)
+        rows.unpersist()
+        batch.unpersist()
+    return _start(arrivals, "ingest_items", layout, write, trigger)
+
+
+def line_structs(lines: DataFrame) -> DataFrame:
+    """Stored form of order lines: what was ordered, and its product or null."""
+    product = F.struct(F.col("productId").alias("id"), "name", "category", "image", F.col("product_price").alias("price"))
+    return lines.select(
+        "orderId", "line_no", F.when(F.col("productId").isNotNull(), product).alias("product"),
+        F.struct(F.col("ordered_id").alias("productId"), "quantity", F.col("line_price").alias("price")).alias("orderItem"),
+        "ts")
+
+
+def newest_lines(stored: DataFrame) -> DataFrame:
+    """Every stored order line as priced last.  Filters on ``ts`` and ``date``
+    reach the scan, as both are part of the grouping."""
+    picked = (stored.groupBy("orderId", "line_no", "ts", "date")
+              .agg(F.max_by(F.struct("product", "orderItem"), F.col(BATCH_COLUMN)).alias("line")))
+    return picked.select("orderId", "line_no", "line.product", "line.orderItem", "ts", "date")
+
+
+def flat_lines(lines: DataFrame) -> DataFrame:
+    """Lines that have a product, in flat reporting form."""
+    return lines.where("product IS NOT NULL").select(
+        "orderId", "line_no", F.col("product.id").alias("productId"), "product.name", "product.category",
+        "product.image", F.col("product.price").alias("product_price"), "orderItem.quantity", "ts",
+        F.col("orderItem.price").alias("line_price"))
 
 
 def item_messages(enriched: DataFrame) -> DataFrame:
@@ -194,11 +244,7 @@ def item_messages(enriched: DataFrame) -> DataFrame:
 
 def stored_items(spark: SparkSession, layout: Layout) -> DataFrame:
     """The enriched items table in its flat reporting form."""
-    s = spark.read.parquet(layout.items)
-    return s.select("orderId", "line_no", F.col("product.id").alias("productId"),
-                    F.col("product.name").alias("name"), F.col("product.category").alias("category"),
-                    F.col("product.image").alias("image"), F.col("product.price").alias("product_price"),
-                    F.col("orderItem.quantity").alias("quantity"), "ts")
+    return flat_lines(newest_lines(spark.read.parquet(layout.items))).drop("line_price")
 
 
 def join_statuses(spark: SparkSession, status_records: DataFrame, layout: Layout,
@@ -208,8 +254,8 @@ def join_statuses(spark: SparkSession, status_records: DataFrame, layout: Layout
     Both sides carry a watermark of ``grace``; a status joins an order of
     the same id when its time is within ``within`` of the order time.
     Every joined row is appended to the history table with its arrival
-    position and published as keyed JSON; the latest row per order is
-    upserted into ``orders_latest``.
+    position and published as keyed JSON; :func:`latest_orders` gives the
+    latest row per order.
     """
     o = (orders_stream(spark, layout)
          .select(F.col("id").alias("order_id"), "userId", "items", "price", F.col("ts").alias("order_ts"), "date")
@@ -237,9 +283,7 @@ def join_statuses(spark: SparkSession, status_records: DataFrame, layout: Layout
         append_batch(batch, layout.history, batch_id, ("date",))
         value = F.struct("id", "userId", "status", sinks.iso_utc(F.col("ts")).alias("createdAt"), "price", "items")
         append_batch(sinks.keyed_json(pairs, F.col("id"), value), layout.history_messages, batch_id)
-        latest = batch.drop("order_ts")
-        upsert_latest(spark, layout.orders_latest, latest, ["id"],
-                      [F.col("ts"), F.col("timestamp"), F.col("partition"), F.col("offset")], "date")
+        append_latest(batch.drop("order_ts"), layout.orders_latest, batch_id, ["id"], [F.col(c) for c in NEWEST])
         batch.unpersist()
     return _start(rows, "join_statuses", layout, write, trigger, data_batches_only=True)
 
@@ -251,8 +295,8 @@ def ingest_pings(spark: SparkSession, records: DataFrame, layout: Layout,
     Each record is decoded once and written, valid or not, to the ``pings``
     table partitioned by ``reason``: the ``reason=valid`` partitions are the
     history and the others the quarantine (they keep the raw text).  The
-    latest positions are then merged from this batch's valid partition,
-    read back from storage.
+    batch's latest positions are then taken from its valid partition, read
+    back from storage.
     """
     def write(batch: DataFrame, batch_id: int) -> None:
         decoded = decode.decode_pings(spread(batch, "partition", "offset"))
@@ -265,9 +309,7 @@ def ingest_pings(spark: SparkSession, records: DataFrame, layout: Layout,
         valid = (spark.read.parquet(layout.pings)
                  .where((F.col("reason") == "valid") & (F.col(BATCH_COLUMN) == batch_id))
                  .select("partition", "offset", "timestamp", *deliveries.DELIVERY_COLUMNS))
-        latest = valid.withColumn("bucket", key_bucket(F.col("id"), LATEST_BUCKETS))
-        upsert_latest(spark, layout.deliveries_latest, latest, ["id"],
-                      [F.col("ts"), F.col("timestamp"), F.col("partition"), F.col("offset")], "bucket")
+        append_latest(valid, layout.deliveries_latest, batch_id, ["id"], [F.col(c) for c in NEWEST])
     return _start(records, "ingest_pings", layout, write, trigger)
 
 
@@ -276,18 +318,31 @@ def stored_pings(spark: SparkSession, layout: Layout) -> DataFrame:
     return spark.read.parquet(layout.pings).where(F.col("reason") == "valid")
 
 
-def quarantined_pings(spark: SparkSession, layout: Layout) -> DataFrame:
-    return spark.read.parquet(layout.pings).where(F.col("reason") != "valid")
+def latest_orders(spark: SparkSession, layout: Layout) -> DataFrame:
+    """Every joined order with its latest status."""
+    return read_latest(spark, layout.orders_latest, ["id"], [F.col(c) for c in NEWEST])
+
+
+def latest_positions(spark: SparkSession, layout: Layout) -> DataFrame:
+    """The latest tracker position of every order."""
+    return read_latest(spark, layout.deliveries_latest, ["id"], [F.col(c) for c in NEWEST])
+
+
+def _seen_orders(spark: SparkSession, layout: Layout, before: str | None) -> DataFrame:
+    """The orders stream, up to the instant ``before`` when a past moment is replayed."""
+    stream = orders_stream(spark, layout)
+    return stream if before is None else orders_op.before(stream, before)
 
 
 def hopping_windows(spark: SparkSession, layout: Layout, size: str = "60 seconds", slide: str = "1 second",
-                    grace: str = "60 seconds", trigger: dict | None = None) -> StreamingQuery:
+                    before: str | None = None, trigger: dict | None = None) -> StreamingQuery:
     """Order count and revenue per hopping window in one streaming aggregation.
 
-    Runs in update mode: every micro-batch appends the windows it changed,
-    open ones included, to the ``windows`` table.
+    Runs in update mode: every micro-batch appends the windows it changed to
+    the ``windows`` table.  Orders count however late they arrive, so there is
+    no watermark; the state holds one row per ``slide`` of history.
     """
-    agg = (orders_stream(spark, layout).withWatermark("ts", grace)
+    agg = (_seen_orders(spark, layout, before)
            .groupBy(F.window("ts", size, slide).alias("w"))
            .agg(F.count(F.lit(1)).alias("orders"), F.sum("price").alias("revenue")))
     rows = agg.select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
@@ -298,10 +353,11 @@ def hopping_windows(spark: SparkSession, layout: Layout, size: str = "60 seconds
     return _start(rows, "hopping_windows", layout, write, trigger, output_mode="update")
 
 
-def minute_totals(spark: SparkSession, layout: Layout, lateness: str = "2 days",
-                  trigger: dict | None = None) -> StreamingQuery:
-    """Per-minute order count and revenue as a tumbling-window streaming aggregation."""
-    agg = (orders_stream(spark, layout).withWatermark("ts", lateness)
+def minute_totals(spark: SparkSession, layout: Layout, trigger: dict | None = None) -> StreamingQuery:
+    """Per-minute order count and revenue as a tumbling-window streaming
+    aggregation over all orders, late ones included; the state holds one row
+    per minute of history."""
+    agg = (orders_stream(spark, layout)
            .groupBy(F.window("ts", "1 minute").alias("w"))
            .agg(F.count(F.lit(1)).alias("orders"), F.sum("price").alias("revenue")))
     rows = agg.select(F.col("w.start").alias("minute"), "orders",
@@ -312,9 +368,10 @@ def minute_totals(spark: SparkSession, layout: Layout, lateness: str = "2 days",
     return _start(rows, "minute_totals", layout, write, trigger, output_mode="update")
 
 
-def running_total(spark: SparkSession, layout: Layout, trigger: dict | None = None) -> StreamingQuery:
+def running_total(spark: SparkSession, layout: Layout, before: str | None = None,
+                  trigger: dict | None = None) -> StreamingQuery:
     """All-time count of distinct orders, kept in the query's checkpointed state."""
-    counts = orders_stream(spark, layout).groupBy().agg(F.count(F.lit(1)).alias("totalOrders"))
+    counts = _seen_orders(spark, layout, before).groupBy().agg(F.count(F.lit(1)).alias("totalOrders"))
 
     def write(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(layout.running_total)

@@ -3,13 +3,17 @@
 Appends are idempotent per micro-batch: a batch's rows land in partitions
 tagged ``batch=<id>`` and are written with dynamic partition overwrite, so a
 batch replayed after a failure replaces its own output instead of adding a
-second copy.  Latest-row tables are upserted by rewriting only the
-partitions a batch touches; the partition of a key never changes, so a key
-never has rows in two partitions.
+second copy.  Tables that other streams read are published instead: a batch
+appears whole, in one rename, and is never rewritten, because a file stream
+takes a rewritten file for new data.  Latest-row tables only ever gain the
+newest rows of each batch; readers pick the newest row per key.  A batch
+therefore costs its own size, and a stop halfway loses nothing.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,7 +24,7 @@ from hearth.sources.feeds import latest_by
 BATCH_COLUMN = "batch"
 
 
-def read_stored(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame | None:
+def read_stored(spark: SparkSession, path: str, schema: T.StructType | str | None = None) -> DataFrame | None:
     """A stored table, or None when nothing has been written yet."""
     try:
         reader = spark.read.schema(schema) if schema is not None else spark.read
@@ -31,6 +35,17 @@ def read_stored(spark: SparkSession, path: str, schema: T.StructType | None = No
         return None
 
 
+def read_or_empty(spark: SparkSession, path: str, schema: T.StructType | str) -> DataFrame:
+    """A stored table, without rows when nothing has been written yet."""
+    stored = read_stored(spark, path, schema)
+    return spark.createDataFrame([], schema) if stored is None else stored
+
+
+def stream_stored(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """The batches of a stored table as a stream; the table may not exist yet."""
+    return spark.readStream.schema(schema).option("basePath", path).parquet(f"{path}/{BATCH_COLUMN}=*")
+
+
 def append_batch(df: DataFrame, path: str, batch_id: int, partition_cols: tuple[str, ...] = ()) -> None:
     """Appends one micro-batch's rows; replaying the batch overwrites them."""
     (df.withColumn(BATCH_COLUMN, F.lit(int(batch_id)))
@@ -38,33 +53,32 @@ def append_batch(df: DataFrame, path: str, batch_id: int, partition_cols: tuple[
      .partitionBy(*partition_cols, BATCH_COLUMN).parquet(path))
 
 
-def upsert_latest(spark: SparkSession, path: str, new_rows: DataFrame, keys: list[str],
-                  order: list[Column], partition_col: str, files_per_partition: int = 4) -> None:
-    """Keeps one row per key in ``path``: the greatest in ``order``.
+def publish_batch(df: DataFrame, path: str, batch_id: int, partition_cols: tuple[str, ...] = ()) -> None:
+    """Publishes one micro-batch's rows once; replaying a published batch changes nothing.
 
-    ``partition_col`` must be a function of the key.  Only partitions that
-    receive new rows are read, merged and rewritten; when stored rows are
-    merged, the result is checkpointed to shared storage before the files
-    it was read from are replaced.  Each rewritten partition gets at most
-    ``files_per_partition`` files, spread by a hash of the key.
+    The rows are written beside the table and moved into it by one folder
+    rename, so the storage must rename folders atomically, as HDFS does.
     """
-    cols = [c for c in new_rows.columns if c not in keys]
-    current = read_stored(spark, path)
-    if current is None:
-        merged = new_rows
-    else:
-        touched = new_rows.select(partition_col).distinct()
-        kept = current.join(F.broadcast(touched), partition_col, "left_semi").select(*new_rows.columns)
-        merged = kept.unionByName(new_rows)
-    latest = latest_by(merged, keys, order, cols).select(*new_rows.columns)
-    if current is not None:
-        latest = latest.checkpoint(eager=True)
-    spread = F.pmod(F.xxhash64(*[F.col(k) for k in keys]), F.lit(files_per_partition))
-    (latest.repartition(F.col(partition_col), spread)
-     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(partition_col).parquet(path))
+    spark = df.sparkSession
+    folder = spark._jvm.org.apache.hadoop.fs.Path
+    target = folder(f"{path}/{BATCH_COLUMN}={int(batch_id)}")
+    storage = target.getFileSystem(spark._jsc.hadoopConfiguration())
+    if storage.exists(target):
+        return
+    staged = f"{path}_staged/{uuid.uuid4().hex}"
+    df.write.partitionBy(*partition_cols).parquet(staged)
+    storage.mkdirs(target.getParent())
+    if not storage.rename(folder(staged), target):
+        raise RuntimeError(f"cannot publish {staged} as {target.toString()}")
+
+
+def append_latest(df: DataFrame, path: str, batch_id: int, keys: list[str], order: list[Column]) -> None:
+    """Appends the newest row per key of one micro-batch."""
+    cols = [c for c in df.columns if c not in keys]
+    append_batch(latest_by(df, keys, order, cols), path, batch_id)
 
 
-def key_bucket(key: Column, buckets: int) -> Column:
-    """A stable hash bucket of a key, used to partition latest-row tables."""
-    return F.pmod(F.xxhash64(key), F.lit(buckets)).cast("int")
+def read_latest(spark: SparkSession, path: str, keys: list[str], order: list[Column]) -> DataFrame:
+    """The row per key that is greatest in ``order`` over all batches."""
+    stored = spark.read.parquet(path).drop(BATCH_COLUMN)
+    return latest_by(stored, keys, order, [c for c in stored.columns if c not in keys])
