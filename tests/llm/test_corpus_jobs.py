@@ -1,6 +1,7 @@
 """Every corpus operator on small tables with odd rows, against brute force."""
 
 import collections
+import hashlib
 import json
 import os
 import re
@@ -82,6 +83,16 @@ def test_personal_data_patterns_and_model():
     assert ("phone", text.index("555"), len(text)) in spans and set(base) <= set(spans)
 
 
+def test_personal_data_report(spark, tmp_path):
+    # Made-up addresses and numbers.
+    rows = [(1, "é a@b.org 10.0.0.1, c@d.org"), (2, None), (3, ""), (4, "nothing here")]
+    spark.createDataFrame(rows, "doc_id long, text string").write.parquet(f"{tmp_path}/documents.parquet")
+    found = by_id(personal_data.document_personal_data(spark, str(tmp_path)))
+    spans = "email:2:9,email:20:27,ip:10:18"
+    assert found[1][1:] == (2, 1, 0, 0, hashlib.sha256(spans.encode()).hexdigest(), spans)
+    assert all(found[i][1:] == (0, 0, 0, 0, hashlib.sha256(b"").hexdigest(), "") for i in (2, 3, 4))
+
+
 def test_email_search_equals_the_plain_pattern():
     plain = re.compile(r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+")
     for _ in range(500):
