@@ -9,6 +9,10 @@ nearest rows in sorted order are those with the longest common prefixes.  Each
 class is compared with its neighbours on the full sets, and confirmed links are
 joined into components.
 
+The orders are taken in rounds.  Most copies find each other in the first one,
+and a region whose rows are all in one component has no link left to add, so
+later rounds need the sets of few classes.
+
 Sorted rows are cut into ranges, so no task depends on the size of a group, and
 a task emits at most one link for each row.  Null texts and texts without words
 have an empty set and are linked with nothing.
@@ -27,7 +31,8 @@ from hearth.llm.components import connected_components
 from hearth.llm.storage import saved
 from hearth.llm.words import mix, shingles, slices, text_buffers, words
 
-ORDERS = 16
+ROUNDS = ((0, 2), (2, 6), (6, 16))
+ORDERS = ROUNDS[-1][1]
 COMPONENTS = 96
 KEY_COMPONENTS = 16
 MIN_DEPTH = 4
@@ -121,9 +126,11 @@ class Linker:
             parents[node] = node = parents.get(parent, parent)
         return node
 
-    def add(self, region: tuple, node: int, own: np.ndarray) -> Iterator[tuple[int, int]]:
-        """Takes the next row and yields its links with the rows before it,
-        except where earlier links join the two already."""
+    def add(self, region: tuple, node: int, component: int, own: np.ndarray) -> Iterator[tuple[int, int]]:
+        """Takes the next row, a member of ``component`` already, and yields its
+        links with the rows before it, except where earlier links join the two."""
+        if component != node:
+            self.parents.setdefault(node, component)
         if region != self.region:
             self.region, self.ids, self.sets, self.places = region, [], [], []
         places = (own & np.uint64((1 << TABLE_BITS) - 1)).astype(np.int32)
@@ -176,16 +183,26 @@ def near_copy_groups(documents: DataFrame, shingle_words: int = 5, percent: int
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         linker = Linker(percent)
         for batch in batches:
-            rows = zip(*(batch.column(i).to_pylist() for i in range(4)))
-            links = [link for order, region, node, own in rows
-                     for link in linker.add((order, region), node, np.frombuffer(own, np.uint64))]
+            rows = zip(*(batch.column(i).to_pylist() for i in range(5)))
+            links = [link for order, region, node, component, own in rows
+                     for link in linker.add((order, region), node, component, np.frombuffer(own, np.uint64))]
             yield pa.RecordBatch.from_arrays([pa.array([link[i] for link in links], pa.int64()) for i in (0, 1)],
                                              ["node", "other"])
 
-    links = (close.join(sets, "node").repartitionByRange("order", "key", "node")
-             .sortWithinPartitions("order", "key", "node").select("order", "region", "node", "shingles")
-             .mapInArrow(run, "node long, other long"))
-    groups = connected_components(links)
+    groups = None
+    for first, last in ROUNDS:
+        rows = close.where(F.col("order").between(first, last - 1))
+        if groups is None:
+            rows = rows.withColumn("component", F.col("node"))
+        else:
+            rows = rows.join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
+            mixed = (rows.groupBy("order", "region").agg(F.min("component").alias("least"), F.max("component").alias("most"))
+                     .where("least != most").select("order", "region"))
+            rows = rows.join(mixed, ["order", "region"])
+        links = (rows.join(sets, "node").repartitionByRange("order", "key", "node")
+                 .sortWithinPartitions("order", "key", "node").select("order", "region", "node", "component", "shingles")
+                 .mapInArrow(run, "node long, other long"))
+        groups = connected_components(links if groups is None else links.union(groups))
     named = classes.join(groups, "node", "left").select(*same, F.coalesce("component", "node").alias("component_id"))
     return signed.join(named, same, "left").select(
         "doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
