@@ -38,6 +38,7 @@ KEY_COMPONENTS = 16
 MIN_DEPTH = 4
 NEIGHBOURS = 256
 TABLE_BITS = 20
+SET_BYTES = 6
 
 _MULTIPLIERS = np.random.default_rng(11).integers(0, 1 << 31, COMPONENTS, dtype=np.uint32) * np.uint32(2) + np.uint32(1)
 
@@ -93,15 +94,28 @@ def signatures(documents: DataFrame, size: int) -> DataFrame:
         run, f"doc_id {kind}, n_shingles long, digest long, digest2 long, signature binary")
 
 
+def pack(hashes: np.ndarray) -> bytes:
+    """The upper 48 bits of each hash, big-endian.  Two sets of 20,000 shingles
+    share a value by chance about once in a million pairs."""
+    return hashes.astype(">u8").view(np.uint8).reshape(-1, 8)[:, :SET_BYTES].tobytes()
+
+
+def unpack(packed: bytes) -> np.ndarray:
+    """The hashes that ``pack`` stored, as 64-bit integers in the same order."""
+    wide = np.zeros((len(packed) // SET_BYTES, 8), np.uint8)
+    wide[:, -SET_BYTES:] = np.frombuffer(packed, np.uint8).reshape(-1, SET_BYTES)
+    return wide.view(">u8").ravel().astype(np.uint64)
+
+
 def full_sets(documents: DataFrame, size: int) -> DataFrame:
-    """The shingle set of every document, as sorted 64-bit hashes."""
+    """The shingle set of every document, as sorted and packed hashes."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for first, last, hashes, offsets in shingle_sets(batch.column(1), size):
                 yield pa.RecordBatch.from_arrays([
                     batch.column(0).slice(first, last - first),
-                    pa.array([hashes[a:b].tobytes() for a, b in zip(offsets, offsets[1:])], pa.binary()),
+                    pa.array([pack(hashes[a:b]) for a, b in zip(offsets, offsets[1:])], pa.binary()),
                 ], ["doc_id", "shingles"])
 
     kind = documents.schema["doc_id"].dataType.simpleString()
@@ -185,7 +199,7 @@ def near_copy_groups(documents: DataFrame, shingle_words: int = 5, percent: int
         for batch in batches:
             rows = zip(*(batch.column(i).to_pylist() for i in range(5)))
             links = [link for order, region, node, component, own in rows
-                     for link in linker.add((order, region), node, component, np.frombuffer(own, np.uint64))]
+                     for link in linker.add((order, region), node, component, unpack(own))]
             yield pa.RecordBatch.from_arrays([pa.array([link[i] for link in links], pa.int64()) for i in (0, 1)],
                                              ["node", "other"])
 
