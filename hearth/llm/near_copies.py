@@ -107,19 +107,22 @@ def unpack(packed: bytes) -> np.ndarray:
     return wide.view(">u8").ravel().astype(np.uint64)
 
 
-def full_sets(documents: DataFrame, size: int) -> DataFrame:
-    """The shingle set of every document, as sorted and packed hashes."""
+def full_sets(placed: DataFrame, size: int) -> DataFrame:
+    """The shingle set of every text, as sorted and packed hashes, beside its
+    places in the signature orders."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for first, last, hashes, offsets in shingle_sets(batch.column(1), size):
                 yield pa.RecordBatch.from_arrays([
                     batch.column(0).slice(first, last - first),
+                    batch.column(2).slice(first, last - first),
                     pa.array([pack(hashes[a:b]) for a, b in zip(offsets, offsets[1:])], pa.binary()),
-                ], ["doc_id", "shingles"])
+                ], ["node", "places", "shingles"])
 
-    kind = documents.schema["doc_id"].dataType.simpleString()
-    return documents.select("doc_id", "text").mapInArrow(run, f"doc_id {kind}, shingles binary")
+    node, places = (placed.schema[c].dataType.simpleString() for c in ("node", "places"))
+    return placed.select("node", "text", "places").mapInArrow(
+        run, f"node {node}, places {places}, shingles binary")
 
 
 class Linker:
@@ -190,9 +193,10 @@ def near_copy_groups(documents: DataFrame, shingle_words: int = 5, percent: int
                                      F.lit(2 * KEY_COMPONENTS)).alias("key"))
     orders = orders.withColumn("region", F.substring("key", 1, 2 * MIN_DEPTH))
     shared = orders.groupBy("order", "region").count().where("count > 1").drop("count")
-    close = saved(orders.join(shared, ["order", "region"]), "near-copy-orders")
-    sets = saved(full_sets(documents.join(close.select(F.col("node").alias("doc_id")).distinct(), "doc_id", "left_semi"),
-                           shingle_words).withColumnRenamed("doc_id", "node"), "near-copy-sets")
+    places = (orders.join(shared, ["order", "region"]).groupBy("node")
+              .agg(F.collect_list(F.struct("order", "region", "key")).alias("places")))
+    sets = saved(full_sets(places.join(documents.select(F.col("doc_id").alias("node"), "text"), "node"), shingle_words),
+                 "near-copy-sets")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         linker = Linker(percent)
@@ -205,15 +209,15 @@ def near_copy_groups(documents: DataFrame, shingle_words: int = 5, percent: int
 
     groups = None
     for first, last in ROUNDS:
-        rows = close.where(F.col("order").between(first, last - 1))
+        taken = F.inline(F.filter("places", lambda place: place["order"].between(first, last - 1)))
         if groups is None:
-            rows = rows.withColumn("component", F.col("node"))
+            rows = sets.select("node", "shingles", F.col("node").alias("component"), taken)
         else:
-            rows = rows.join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
+            rows = sets.select("node", taken).join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
             mixed = (rows.groupBy("order", "region").agg(F.min("component").alias("least"), F.max("component").alias("most"))
                      .where("least != most").select("order", "region"))
-            rows = rows.join(mixed, ["order", "region"])
-        links = (rows.join(sets, "node").repartitionByRange("order", "key", "node")
+            rows = rows.join(mixed, ["order", "region"]).join(sets.select("node", "shingles"), "node")
+        links = (rows.repartitionByRange("order", "key", "node")
                  .sortWithinPartitions("order", "key", "node").select("order", "region", "node", "component", "shingles")
                  .mapInArrow(run, "node long, other long"))
         groups = connected_components(links if groups is None else links.union(groups))
