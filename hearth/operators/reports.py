@@ -13,6 +13,7 @@ from hearth.functions.time import age_seconds, instant, minus_interval
 from hearth.operators.orders import recent_filter
 from hearth.operators.ranks import order_statistics, ordered_positions
 from hearth.operators.statuses import FINISHED, lifecycle_rank
+from hearth.sources.feeds import arrival_order, latest_by
 
 DWELL_PERCENTS = [50, 75, 90, 99]
 
@@ -169,6 +170,39 @@ def stuck_orders(current: DataFrame, as_of, status: str = "BEING_COOKED", min_ms
     return ranked.select("rank", "id", "price", "ts", age_seconds(F.col("ts"), t).alias("timeInStatus"))
 
 
+def stuck_causes(current: DataFrame, issues: DataFrame, as_of, min_ms: int = 60000) -> DataFrame:
+    """Orders held up in the kitchen for longer than ``min_ms``, counted by
+    status and by the cause staff last reported since that status began."""
+    t = instant(as_of)
+    stuck = (current.where(~F.col("status").isin(*FINISHED) & (F.unix_millis(t) - F.unix_millis("ts") > min_ms))
+             .select("id", "status", F.col("ts").alias("since")))
+    told = issues.where(F.col("ts") < t).join(stuck.select("id", "since"), "id").where("ts >= since")
+    causes = latest_by(told, ["id"], [F.col("ts"), *arrival_order()], ["cause"])
+    age = age_seconds(F.col("since"), t)
+    return (stuck.join(causes, "id", "left").groupBy("status", "cause")
+            .agg(F.count("*").alias("orders"), F.avg(age).alias("avgSeconds"), F.max(age).alias("maxSeconds")))
+
+
+def bought_together(lines: DataFrame) -> DataFrame:
+    """How often two products share an order, against chance (``lift``).
+
+    Orders with the same set of products are counted together before their
+    pairs are formed, so the pairs grow with the distinct baskets and the
+    menu, not with the orders.
+    """
+    baskets = (lines.groupBy("orderId").agg(F.array_sort(F.collect_set("productId")).alias("products"))
+               .groupBy("products").agg(F.count("*").alias("n")))
+    total = baskets.agg(F.sum("n")).scalar()
+    single = baskets.select("n", F.explode("products").alias("product")).groupBy("product").agg(F.sum("n").alias("n"))
+    firsts = baskets.select("n", "products", F.posexplode("products").alias("place", "productA"))
+    pairs = (firsts.select("n", "productA", F.explode(F.expr("slice(products, place + 2, size(products))")).alias("productB"))
+             .groupBy("productA", "productB").agg(F.sum("n").alias("orders")))
+    return (pairs.join(single.select(F.col("product").alias("productA"), F.col("n").alias("ordersA")), "productA")
+            .join(single.select(F.col("product").alias("productB"), F.col("n").alias("ordersB")), "productB")
+            .select("productA", "productB", "orders", "ordersA", "ordersB",
+                    (F.col("orders").cast("double") * total / (F.col("ordersA").cast("double") * F.col("ordersB"))).alias("lift")))
+
+
 def oldest_first(df: DataFrame, cols: list[str], limit: int | None = 10) -> DataFrame:
     order = [F.col("ts").asc(), F.col("id").asc()]
     ranked = _ranked_top(df.select(*cols), order, limit, [F.col("ts"), F.col("id")])

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hearth.operators import deliveries, orders as orders_op, products, statuses as statuses_op
+from hearth.operators import couriers, deliveries, orders as orders_op, products, statuses as statuses_op
 from hearth.session import spread, use_utc
 from hearth.sources import decode, feeds
 
@@ -36,6 +36,16 @@ def pings(spark: SparkSession, source: str) -> DataFrame:
     return deliveries.valid_pings(decode.decode_pings(feed(spark, source, feeds.PING_FEED)))
 
 
+def dispatches(spark: SparkSession, source: str) -> DataFrame:
+    """The latest courier and branch of every order."""
+    return couriers.latest_dispatches(decode.decode_dispatches(feed(spark, source, feeds.DISPATCH_FEED)))
+
+
+def issues(spark: SparkSession, source: str) -> DataFrame:
+    """Valid staff reports on held-up orders, repeats included."""
+    return decode.decode_issues(feed(spark, source, feeds.ISSUE_FEED)).where("reason = 'valid'")
+
+
 def changes(spark: SparkSession, source: str) -> DataFrame:
     return feed(spark, source, feeds.MENU_CHANGES)
 

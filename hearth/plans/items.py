@@ -42,6 +42,11 @@ def popular_categories(spark: SparkSession, source: str, as_of: str = DEFAULT_AS
     return reports.popular_categories(inputs.enriched_items(spark, source), as_of, period, k)
 
 
+def bought_together(spark: SparkSession, source: str) -> DataFrame:
+    """Pairs of products and how much more often than chance they share an order."""
+    return reports.bought_together(inputs.enriched_items(spark, source))
+
+
 def approx_popular_items(spark: SparkSession, source: str, as_of: str = END_OF_FEED, period: str = "1 day",
                          k: int | None = 5) -> DataFrame:
     """Popularity over a long period with sketched distinct order counts."""

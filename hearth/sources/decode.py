@@ -59,6 +59,19 @@ PING_WIRE = T.StructType([
     T.StructField("status", T.StringType()),
 ])
 
+DISPATCH_WIRE = T.StructType([
+    T.StructField("id", T.StringType()),
+    T.StructField("updatedAt", T.StringType()),
+    T.StructField("courierId", T.StringType()),
+    T.StructField("branchId", T.StringType()),
+])
+
+ISSUE_WIRE = T.StructType([
+    T.StructField("id", T.StringType()),
+    T.StructField("updatedAt", T.StringType()),
+    T.StructField("reason", T.StringType()),
+])
+
 # Feed name -> (wire schema, event-time field).
 FEED_WIRES = {
     "order_feed": (ORDER_WIRE, "createdAt"),
@@ -205,6 +218,31 @@ def decode_pings(records: DataFrame, mode: str = "reject") -> DataFrame:
     ))
 
 
+def decode_dispatches(records: DataFrame, mode: str = "reject") -> DataFrame:
+    """Every courier and branch assignment with typed ids and a ``reason``."""
+    d = _decoded(records, DISPATCH_WIRE, "updatedAt", mode)
+    return evaluated(d.select(
+        "key", "value", "partition", "offset", "timestamp", "reason",
+        F.col("_doc.id").alias("id"),
+        to_id(F.col("_doc.courierId")).alias("courierId"),
+        to_id(F.col("_doc.branchId")).alias("branchId"),
+        "ts",
+    ))
+
+
+def decode_issues(records: DataFrame, mode: str = "reject") -> DataFrame:
+    """Every staff report on a held-up order; ``cause`` is its reason in upper
+    case without surrounding white space, and a valid report needs one."""
+    d = _decoded(records, ISSUE_WIRE, "updatedAt", mode)
+    stated = F.when(F.col("value").rlike(r'"reason"\s*:\s*"'), F.col("_doc.reason"))
+    cause = F.upper(F.regexp_replace(stated, r"^\s+|\s+$", ""))
+    reason = F.when((F.col("reason") == "valid") & (F.coalesce("cause", F.lit("")) == ""),
+                    F.lit("no_cause")).otherwise(F.col("reason"))
+    return evaluated(d.withColumn("cause", cause).select(
+        "key", "value", "partition", "offset", "timestamp", reason.alias("reason"),
+        F.col("_doc.id").alias("id"), "cause", "ts"))
+
+
 def decode_events(records: DataFrame, feed: str) -> DataFrame:
     """Any of the three event feeds reduced to ``reason`` and event time ``ts``."""
     wire, time_field = FEED_WIRES[feed]

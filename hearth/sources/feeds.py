@@ -23,6 +23,8 @@ FEED_COLUMNS = [f.name for f in FEED_SCHEMA.fields]
 ORDER_FEED = "order_feed"
 STATUS_FEED = "status_feed"
 PING_FEED = "ping_feed"
+DISPATCH_FEED = "dispatch_feed"
+ISSUE_FEED = "issue_feed"
 MENU_CHANGES = "menu_changes"
 MENU_ITEMS = "menu_items"
 DINERS = "diners"

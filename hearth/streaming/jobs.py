@@ -19,6 +19,9 @@ Folder layout below a pipeline root (see :class:`Layout`)::
     pings/reason=.../date=.../batch=.. every ping; reason=valid is the history,
                                        the other reasons the quarantine
     deliveries_latest/batch=...        latest ping per order and batch
+    dispatches/date=.../batch=...      every valid courier and branch assignment
+    dispatches_quarantine/batch=...    assignments that failed decoding
+    dispatches_latest/batch=...        latest assignment per order and batch
     changes/batch=...                  product change records as received
     catalogue_latest/batch=...         latest change per product and batch
     windows/batch=...                  hopping-window updates
@@ -39,7 +42,7 @@ from pyspark.sql.streaming import StreamingQuery
 from hearth.operators import deliveries, orders as orders_op, products, statuses as statuses_op
 from hearth.session import spread
 from hearth.sources import cdc, decode, sinks
-from hearth.sources.feeds import FEED_SCHEMA
+from hearth.sources.feeds import FEED_SCHEMA, latest_by
 from hearth.streaming.tables import (BATCH_COLUMN, append_batch, append_latest, publish_batch, read_latest,
                                      read_or_empty, read_stored, stream_stored)
 
@@ -84,6 +87,9 @@ ORDERS_STORED = T.StructType([
 ])
 
 
+DISPATCHES_STORED = ("id string, courierId bigint, branchId bigint, ts timestamp, timestamp timestamp, "
+                     "partition int, offset bigint, batch int")
+
 NO_DATA_BATCHES = "spark.sql.streaming.noDataMicroBatches.enabled"
 
 
@@ -144,6 +150,25 @@ def ingest_orders(spark: SparkSession, records: DataFrame, layout: Layout,
     return _start(records, "ingest_orders", layout, write, trigger)
 
 
+def ingest_dispatches(spark: SparkSession, records: DataFrame, layout: Layout,
+                      trigger: dict | None = None) -> StreamingQuery:
+    """Dispatch topic -> assignment history and the latest assignment per order."""
+    def write(batch: DataFrame, batch_id: int) -> None:
+        decoded = decode.decode_dispatches(batch).persist()
+        append_batch(decode.quarantine(decoded), layout.dispatches_quarantine, batch_id)
+        valid = decoded.where("reason = 'valid'").select("id", "courierId", "branchId", *NEWEST)
+        append_batch(orders_op.with_date(valid), layout.dispatches, batch_id, ("date",))
+        append_latest(valid, layout.dispatches_latest, batch_id, ["id"], [F.col(c) for c in NEWEST])
+        decoded.unpersist()
+    return _start(records, "ingest_dispatches", layout, write, trigger)
+
+
+def latest_dispatches(spark: SparkSession, layout: Layout) -> DataFrame:
+    """The latest courier and branch of every order."""
+    stored = read_or_empty(spark, layout.dispatches_latest, DISPATCHES_STORED)
+    return latest_by(stored, ["id"], [F.col(c) for c in NEWEST], ["courierId", "branchId", "ts"])
+
+
 def ingest_changes(spark: SparkSession, records: DataFrame, layout: Layout,
                    trigger: dict | None = None) -> StreamingQuery:
     """Product change topic -> change log and the latest change per product.

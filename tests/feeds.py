@@ -47,7 +47,7 @@ def change(pid, op, ts_ms, after=None, before=None):
 def folder(**topics) -> str:
     """A folder with one parquet file per topic; missing topics are empty."""
     path = tempfile.mkdtemp(prefix="run-", dir="/tmp")
-    for name in ("order_feed", "status_feed", "ping_feed", "menu_changes"):
+    for name in ("order_feed", "status_feed", "ping_feed", "dispatch_feed", "issue_feed", "menu_changes"):
         rows = topics.get(name, [])
         table = pa.Table.from_pylist(rows, schema=FEED)
         pq.write_table(table, os.path.join(path, f"{name}.parquet"))
