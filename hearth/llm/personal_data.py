@@ -287,9 +287,26 @@ def find_personal_data(documents: DataFrame) -> DataFrame:
     return rows.mapInArrow(run, f"doc_id {kind}, base_spans {spans}, spans {spans}")
 
 
+def merged(spans: list[Span]) -> list[Span]:
+    """The spans in text order, with those that overlap joined into one of the
+    longest one's kind."""
+    whole: list[Span] = []
+    longest = 0
+    for kind, start, end in sorted(spans, key=lambda s: (s[1], -s[2])):
+        if whole and start < whole[-1][2]:
+            named, first, last = whole[-1]
+            whole[-1] = (kind if end - start > longest else named, first, max(last, end))
+            longest = max(longest, end - start)
+        else:
+            whole.append((kind, start, end))
+            longest = end - start
+    return whole
+
+
 def redact(documents: DataFrame) -> DataFrame:
     """``documents`` with personal data in ``text`` replaced by its kind in angle
-    brackets.  ``n_chars``, where there is one, follows the new text."""
+    brackets, once where spans overlap.  ``n_chars``, where there is one, follows
+    the new text."""
     names = documents.columns
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -298,7 +315,7 @@ def redact(documents: DataFrame) -> DataFrame:
                 part = batch.slice(first, 1000)
                 texts = part.column(names.index("text")).to_pylist()
                 for i, (_, spans) in enumerate(find_spans([t or "" for t in texts])):
-                    for kind, start, end in sorted(spans, key=lambda s: (-s[1], -s[2])):
+                    for kind, start, end in reversed(merged(spans)):
                         texts[i] = f"{texts[i][:start]}<{kind}>{texts[i][end:]}"
                 columns = [pa.array(texts, c.type) if name == "text"
                            else pa.array([None if t is None else len(t) for t in texts], c.type) if name == "n_chars"

@@ -106,6 +106,14 @@ def test_redaction_keeps_columns_and_nulls(documents):
     assert {i: row.text for i, row in by_id(redacted).items()} == dict(enumerate(TEXTS))
 
 
+def test_redaction_of_overlapping_spans_keeps_the_text_around(spark):
+    # Made-up addresses.
+    texts = {1: "root@10.0.0.1 is up", 2: "at +192.168.1.100, they say", 3: "a@b.org,10.0.0.1 stay two"}
+    rows = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
+    assert {i: row.text for i, row in by_id(personal_data.redact(rows)).items()} == {
+        1: "<email> is up", 2: "at <phone>, they say", 3: "<email>,<ip> stay two"}
+
+
 def test_neighbours_against_brute_force(spark):
     vectors = RANDOM.normal(size=(900, 8)).astype(np.float32)
     vectors[100:400] = vectors[100]
