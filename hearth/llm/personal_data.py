@@ -5,7 +5,8 @@ phone numbers.  A linear-chain conditional random field over word shapes,
 trained from the small table below, adds what is written in other ways, such
 as local phone numbers.  It reads the words around digits and @ signs, because
 every kind it knows contains one of them, and is decoded by Viterbi for many
-snippets at once.  Its spans never replace or overlap those of the patterns.
+snippets at once.  Signs close to each other share a snippet, however long it
+gets, so no span is ever cut.  Its spans never replace or overlap those of the patterns.
 
 Null and empty texts have no spans.  Spans count characters, end exclusive.
 """
@@ -67,7 +68,7 @@ lat 12.978268 lon 77.594088 at 300 m
 """.strip().splitlines()
 
 FEATURES = 1 << 12
-SNIPPET_WORDS = 64
+GROUP_WORDS = 1 << 17
 CONTEXT = 60
 
 IP = re.compile(r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}")
@@ -76,6 +77,8 @@ PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 DOMAIN = re.compile(r"[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
 LOCAL = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
 SIGNAL = re.compile(r"[0-9@]")
+SIGNALS = re.compile(rf"[0-9@](?:[^0-9@]{{0,{CONTEXT - 1}}}+[0-9@])*+")
+REST = re.compile(r"\S*")
 WORD = re.compile(r"\S+")
 
 Span = tuple[str, int, int]
@@ -199,30 +202,44 @@ def viterbi(field: Field, snippets: list[np.ndarray]) -> list[np.ndarray]:
     for i, found in enumerate(snippets):
         scores[i, :len(found)] = field.emissions[found].sum(axis=1)
         scores[i, len(found):, 1:] = -1e9
-    best, back = scores[:, 0], []
+    best, back = scores[:, 0], np.zeros((longest, len(snippets), len(LABELS)), np.uint8)
     for t in range(1, longest):
         paths = best[:, :, None] + field.transitions
-        back.append(paths.argmax(axis=1))
+        back[t] = paths.argmax(axis=1)
         best = paths.max(axis=1) + scores[:, t]
-    labels = [best.argmax(axis=1)]
-    for choice in reversed(back):
-        labels.append(choice[np.arange(len(snippets)), labels[-1]])
-    decoded = np.stack(labels[::-1], axis=1)
+    decoded = np.zeros((len(snippets), longest), np.uint8)
+    decoded[:, -1] = best.argmax(axis=1)
+    for t in range(longest - 1, 0, -1):
+        decoded[:, t - 1] = back[t, np.arange(len(snippets)), decoded[:, t]]
     return [decoded[i, :len(found)] for i, found in enumerate(snippets)]
 
 
 def snippets_of(text: str) -> Iterator[list[re.Match]]:
-    """The words around every digit and @ sign, at most SNIPPET_WORDS at a time."""
+    """The whole words around every digit and @ sign; signs whose surroundings
+    touch are in one snippet."""
     end = 0
-    for signal in SIGNAL.finditer(text):
-        if signal.start() < end:
-            continue
-        start, end = max(end, signal.start() - CONTEXT), signal.end() + CONTEXT
-        while (further := SIGNAL.search(text, max(signal.end(), end - CONTEXT), end)) and end - start < 8 * CONTEXT:
-            end = further.end() + CONTEXT
-        found = list(WORD.finditer(text, start, min(end, len(text))))
-        for i in range(0, len(found), SNIPPET_WORDS):
-            yield found[i:i + SNIPPET_WORDS]
+    while signals := SIGNALS.search(text, end):
+        start = max(end, signals.start() - CONTEXT)
+        while start > end and not text[start - 1].isspace():
+            start -= 1
+        while signals:
+            last = signals.end()
+            if last + CONTEXT > end:
+                end = REST.match(text, last + CONTEXT).end()
+            signals = SIGNALS.search(text, last, end)
+        yield list(WORD.finditer(text, start, end))
+
+
+def groups_of(snippets: list[list[re.Match]]) -> Iterator[list[int]]:
+    """Indices of snippets of similar length, of about GROUP_WORDS words together."""
+    group: list[int] = []
+    for i in sorted(range(len(snippets)), key=lambda i: len(snippets[i])):
+        if group and (len(group) + 1) * len(snippets[i]) > GROUP_WORDS:
+            yield group
+            group = []
+        group.append(i)
+    if group:
+        yield group
 
 
 def plausible(kind: str, text: str) -> bool:
@@ -241,14 +258,15 @@ def find_spans(texts: list[str]) -> list[tuple[list[Span], list[Span]]]:
             owners.append(i)
             found.append(words)
     extra: list[list[Span]] = [[] for _ in texts]
-    for first in range(0, len(found), 2000):
-        group = found[first:first + 2000]
-        labels = viterbi(trained_field(), [features([w[0] for w in words]) for words in group])
-        for owner, words, own in zip(owners[first:first + 2000], group, labels):
+    for group in groups_of(found):
+        labels = viterbi(trained_field(), [features([w[0] for w in found[i]]) for i in group])
+        for owner, words, own in zip([owners[i] for i in group], [found[i] for i in group], labels):
             # Words of the patterns' spans are taken, and a span begins and ends
             # with a word that holds a digit or @ sign.
-            taken = base[owner]
-            own = np.where([any(start < w.end() and w.start() < end for _, start, end in taken) for w in words], 0, own)
+            starts, ends = (sorted(span[side] for span in base[owner]) for side in (1, 2))
+            taken = (np.searchsorted(starts, [w.end() for w in words])
+                     > np.searchsorted(ends, [w.start() for w in words], side="right"))
+            own = np.where(taken, 0, own)
             for run in np.split(np.arange(len(own)), np.flatnonzero(np.diff(own)) + 1):
                 run = [i for i in run if own[i] and SIGNAL.search(words[i][0])]
                 if run:

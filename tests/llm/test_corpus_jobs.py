@@ -93,6 +93,13 @@ def test_personal_data_report(spark, tmp_path):
     assert all(found[i][1:] == (0, 0, 0, 0, hashlib.sha256(b"").hexdigest(), "") for i in (2, 3, 4))
 
 
+def test_personal_data_in_long_lists():
+    # Made-up names and numbers.
+    text = " ; ".join(f"call me on 555-{i:04} today" for i in range(300))
+    found = [text[start:end] for _, start, end in personal_data.find_spans([text])[0][1]]
+    assert found == [f"555-{i:04}" for i in range(300)]
+
+
 def test_email_search_equals_the_plain_pattern():
     plain = re.compile(r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+")
     for _ in range(500):
