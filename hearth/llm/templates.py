@@ -3,10 +3,10 @@
 Texts become templates: numbers, names and units are replaced by typed slots,
 everything else is kept in lower case.  Windows of eight template words are
 hash-joined between documents and benchmark items.  What stood in the slots is
-then compared: within one occurrence, the same value of the item must always
-meet the same value of the document, as it does in a question that was merely
-given new parameters.  A document leaks an item if it holds at least half of
-the item's windows.
+then compared: windows with the item's own values always count.  Others count
+unless they hold a value of the item that meets several values of the document
+within one occurrence, which new parameters alone do not cause.  A document
+leaks an item if it holds at least half of the item's windows.
 
 Null and empty texts leak nothing.  An item of fewer than eight words has one
 window, all of it; windows with fewer than three literal words identify nothing
@@ -169,8 +169,10 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame, min_coverage: float =
                  .select(*occurrence, F.inline(F.arrays_zip(F.col("item_slots").alias("theirs"), F.col("slots").alias("ours"))))
                  .where("theirs != 0").groupBy(*occurrence, "theirs")
                  .agg(F.min("ours").alias("low"), F.max("ours").alias("high"))
-                 .where("low != high").select(*occurrence).distinct())
-    return (met.join(conflicts, occurrence, "left_anti")
+                 .where("low != high").groupBy(*occurrence).agg(F.collect_list("theirs").alias("unsteady")))
+    return (met.join(conflicts, occurrence, "left")
+            .where((F.col("slots") == F.col("item_slots")) | F.col("unsteady").isNull()
+                   | ~F.arrays_overlap("item_slots", "unsteady"))
             .groupBy("doc_id", "item_id")
             .agg(F.countDistinct("item_place").alias("n_windows"),
                  F.max(F.col("slots") != F.col("item_slots")).alias("reworded"))

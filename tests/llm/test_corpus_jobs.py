@@ -208,6 +208,19 @@ def test_leaks_with_new_parameters(spark, documents, nothing):
     assert templates.find_leaks(nothing, items.limit(0)).count() == 0
 
 
+def test_leaks_with_one_edited_mention(spark):
+    # Made-up question: one of two mentions of a number or a name is edited.
+    question = ("a farmer called {} sells 12 baskets of ripe apples at the market in the old town and then walks home "
+                "along the river where {} meets a friend who buys {} more baskets for the school")
+    items = spark.createDataFrame([(1, question.format("Ann", "Ann", 12))], "item_id int, text string")
+    texts = spark.createDataFrame([(1, question.format("Ann", "Ann", 15)), (2, question.format("Ann", "Eve", 12))],
+                                  "doc_id long, text string")
+    found = {r.doc_id: (r.n_windows, r.reworded) for r in templates.find_leaks(texts, items).collect()}
+    words = len(question.split())
+    # The name stands in eight windows, the number, five words before the end, in six.
+    assert found == {1: (words - 7 - 6, False), 2: (words - 7 - 8, False)}
+
+
 def test_shards_are_full_and_gapless(documents, nothing):
     rows = sharding.shard_documents(documents, 4).collect()
     slots = collections.defaultdict(list)
