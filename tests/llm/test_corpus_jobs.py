@@ -221,6 +221,18 @@ def test_leaks_with_one_edited_mention(spark):
     assert found == {1: (words - 7 - 6, False), 2: (words - 7 - 8, False)}
 
 
+def test_leaks_of_short_and_lower_cased_items(spark):
+    # Made-up questions.
+    long = "Did Anna Berg meet Carl Dahl in Oslo or did Eva Falk meet Georg Holm in Bergen"
+    items = spark.createDataFrame([(1, "What is 48 * 17?"), (2, "What is the capital of France?"), (3, long)],
+                                  "item_id int, text string")
+    texts = spark.createDataFrame([
+        (1, "Quick, what is 48 * 17? Say it."), (2, "Then he asked, What is the capital of France?"), (3, "so: " + long.lower()),
+        (4, "What is 48 + 17?"), (5, "What is 48?")], "doc_id long, text string")
+    found = {(r.doc_id, r.item_id, r.coverage, r.reworded) for r in templates.find_leaks(texts, items).collect()}
+    assert found == {(i, i, 1.0, False) for i in (1, 2, 3)}
+
+
 def test_shards_are_full_and_gapless(documents, nothing):
     rows = sharding.shard_documents(documents, 4).collect()
     slots = collections.defaultdict(list)
