@@ -1,10 +1,12 @@
 """Text probabilities from a Brown class-based word model.
 
 Exchange clustering assigns the most frequent words to classes so that the
-classes of neighbouring words predict each other best; all other words form one
-class, the end of a text another.  A word's probability is that of its class
-after the previous word's class, times its own within the class, both smoothed,
-so that all words and one unknown one add up to 1.
+classes of neighbouring words predict each other best.  Every other training
+word then joins the class that suits its own neighbours best, however many words
+there are; the end of a text is a class by itself, and words that training lacks
+count as one more word of the class with most words.  A word's probability is
+that of its class after the previous word's class, times its own within the
+class, both smoothed, so that all words and one unknown one add up to 1.
 
 Every word of the corpus is counted.  Documents are tokenised once, in chunks
 that each list their distinct words; words then travel as one entry per chunk,
@@ -33,18 +35,23 @@ CLUSTERED_WORDS = 1000
 EXCHANGE_ROUNDS = 8
 
 
-class Model(NamedTuple):
-    """Counts of the training texts and the class model over them.
+class Start(NamedTuple):
+    """Hashes of the most frequent words in order, the class of each, and how
+    well each class suits neighbours: a row for each class before and after."""
 
-    ``words`` are the clustered words' hashes in order, ``classes`` the class of
-    each; the two classes after them are all other words, and the end.
-    """
+    words: np.ndarray
+    classes: np.ndarray
+    affinity: np.ndarray
+
+
+class Model(NamedTuple):
+    """Counts of the training texts and the class model over them.  The last
+    class is the end; ``unknown`` is that of words which training lacks."""
 
     tokens: int
     distinct: int
     ends: int
-    words: np.ndarray
-    classes: np.ndarray
+    unknown: int
     transitions: np.ndarray
     sizes: np.ndarray
     members: np.ndarray
@@ -80,17 +87,22 @@ def tokenised(documents: DataFrame, training: Column) -> DataFrame:
              "words binary, counts binary, tokens binary")
 
 
+def range_cuts(hashes: np.ndarray, ranges: int) -> list[tuple[int, int]]:
+    """Where each hash range begins and ends in sorted ``hashes``."""
+    width = (1 << 64) // ranges + 1
+    cuts = np.searchsorted(hashes, np.array([i * width for i in range(ranges)], np.uint64)).tolist()
+    return list(zip(cuts, [*cuts[1:], len(hashes)]))
+
+
 def counted(chunks: DataFrame, ranges: int) -> DataFrame:
     """Training counts of every chunk's words, in pieces by hash range, and for
     each range (chunk -1) its tokens, distinct words and most frequent words."""
-    width = (1 << 64) // ranges + 1
 
     def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for chunk, hashes, counts in zip(*(batch.column(i).to_pylist() for i in range(3))):
                 hashes, counts = np.frombuffer(hashes, np.uint64), np.frombuffer(counts, np.int64)
-                cuts = np.searchsorted(hashes, np.array([i * width for i in range(ranges)], np.uint64))
-                pieces = list(zip(cuts.tolist(), [*cuts[1:].tolist(), len(hashes)]))
+                pieces = range_cuts(hashes, ranges)
                 yield pa.RecordBatch.from_arrays([
                     pa.array(range(ranges), pa.int32()), pa.array([chunk] * ranges),
                     pa.array([hashes[a:b].tobytes() for a, b in pieces], pa.binary()),
@@ -207,45 +219,160 @@ def exchange_classes(pairs: np.ndarray, classes: int = CLASSES) -> np.ndarray:
     return own
 
 
-def learn_model(chunks: DataFrame, lookups: DataFrame) -> Model:
-    """Clusters the most frequent words and estimates the class transitions."""
-    totals = lookups.where("chunk = -1")
-    sums = totals.agg(F.sum("tokens"), F.sum("distinct")).first()
-    top = (totals.select(F.inline(F.arrays_zip("top", "top_counts")))
+def smoothed(table: np.ndarray, members: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Probability of each class after each other one, and of each by itself.
+    Unseen transitions follow how common a class is; empty classes get nothing."""
+    share = (table.sum(axis=0) + 0.5) * (members > 0)
+    share /= share.sum()
+    return (table + len(table) * share) / (table.sum(axis=1, keepdims=True) + len(table)), share
+
+
+def cluster_frequent(chunks: DataFrame, lookups: DataFrame) -> Start:
+    """Clusters the most frequent words, with all others as one class."""
+    top = (lookups.where("chunk = -1").select(F.inline(F.arrays_zip("top", "top_counts")))
            .orderBy(F.desc("top_counts"), "top").limit(CLUSTERED_WORDS).collect())
-    counts = {np.uint64(row.top & (1 << 64) - 1): row.top_counts for row in top}
-    clustered = np.array(sorted(counts), np.uint64)
+    clustered = np.array(sorted(row.top & (1 << 64) - 1 for row in top), np.uint64)
     pairs = pair_counts(chunks, clustered)
     classes = exchange_classes(pairs)
-    size = CLASSES + 2
-    table = np.zeros((size, size))
+    table = np.zeros((CLASSES + 2, CLASSES + 2))
     np.add.at(table, (classes[:, None], classes[None, :]), pairs)
-    ends = int(pairs[:, -1].sum())
-    sizes = table.sum(axis=0)
-    members = np.bincount(classes[:-2], minlength=size)
-    members[-2:] = (sums[1] or 0) - len(clustered) + 1, 1
-    # Unseen transitions follow how common a class is; empty classes get nothing.
-    share = (sizes + 0.5) * (members > 0)
-    share /= share.sum()
-    transitions = (table + size * share) / (table.sum(axis=1, keepdims=True) + size)
-    return Model((sums[0] or 0) + ends, (sums[1] or 0) + (ends > 0), ends, clustered, classes,
-                 np.log10(np.maximum(transitions, 1e-300)), sizes, members)
+    members = np.bincount(classes, minlength=len(table))
+    chances, share = smoothed(table, members)
+    gains = np.log(np.maximum(chances, 1e-300) / np.maximum(share, 1e-300))
+    # The last row is for the class itself: words seen rarely lean to common classes.
+    affinity = np.concatenate([gains, gains.T, np.log(np.maximum(share, 1e-300))[None]])[:, :CLASSES]
+    affinity[:, members[:CLASSES] == 0] = -1e9
+    return Start(clustered, classes, affinity)
+
+
+def classified(chunks: DataFrame, ranges: int, start: Start) -> DataFrame:
+    """Classes of every chunk's words, in pieces by hash range, and for each range
+    (chunk -1) how many words each class has.  Words that training lacks have
+    the class CLASSES."""
+    size = CLASSES + 2
+
+    def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for chunk, learns, lengths, own, tokens in zip(*(batch.column(i).to_pylist() for i in range(5))):
+                learns, lengths = np.frombuffer(learns, bool), np.frombuffer(lengths, np.int64)
+                own, tokens = np.frombuffer(own, np.uint64), np.frombuffer(tokens, np.int32)
+                before, steps = text_steps(start.classes[word_kinds(own, start.words)][tokens], lengths, size - 1)
+                inner = np.ones(len(steps), bool)
+                inner[np.cumsum(lengths + 1) - 1] = False
+                after = np.concatenate([steps[1:], [size - 1]])
+                taught = np.repeat(learns, lengths)
+                word = tokens[taught].astype(np.int64) * (2 * size)
+                keys, counts = np.unique(np.concatenate([word + before[inner][taught], word + size + after[inner][taught]]),
+                                         return_counts=True)
+                pieces = range_cuts(own, ranges)
+                cuts = np.searchsorted(keys, [a * 2 * size for a, _ in pieces] + [len(own) * 2 * size])
+                yield pa.RecordBatch.from_arrays([
+                    pa.array(range(ranges), pa.int32()), pa.array([chunk] * ranges),
+                    pa.array([own[a:b].tobytes() for a, b in pieces], pa.binary()),
+                    # Steps from key to key are small numbers, which compress well.
+                    pa.array([np.diff(keys[i:j], prepend=a * 2 * size).astype(np.int32).tobytes()
+                              for (a, _), i, j in zip(pieces, cuts, cuts[1:])], pa.binary()),
+                    pa.array([counts[i:j].astype(np.int32).tobytes() for i, j in zip(cuts, cuts[1:])], pa.binary())],
+                    ["range", "chunk", "words", "keys", "counts"])
+
+    def place(table: pa.Table) -> pa.Table:
+        pieces = [np.frombuffer(w, np.uint64) for w in table.column("words").to_pylist()]
+        distinct, places = np.unique(np.concatenate(pieces), return_inverse=True)
+        ends = np.cumsum([0, *map(len, pieces)])
+        owners, sides = [], []
+        for first, steps in zip(ends, table.column("keys").to_pylist()):
+            word, side = np.divmod(np.cumsum(np.frombuffer(steps, np.int32), dtype=np.int64), 2 * size)
+            owners.append(places[first + word].astype(np.int32))
+            sides.append(side.astype(np.uint8))
+        owners, sides = np.concatenate(owners), np.concatenate(sides)
+        counts = np.concatenate([np.frombuffer(c, np.int32) for c in table.column("counts").to_pylist()])
+        order = np.argsort(owners, kind="stable")
+        owners, sides, counts = owners[order], sides[order], counts[order]
+        classes = np.full(len(distinct), CLASSES, np.uint8)
+        for first in range(0, len(distinct), 1 << 14):
+            last = min(first + (1 << 14), len(distinct))
+            i, j = np.searchsorted(owners, [first, last])
+            near = np.bincount((owners[i:j].astype(np.int64) - first) * (2 * size) + sides[i:j], counts[i:j],
+                               (last - first) * 2 * size).reshape(-1, 2 * size)
+            best = (near @ start.affinity[:-1] + start.affinity[-1]).argmax(axis=1)
+            classes[first:last] = np.where(near.any(axis=1), best, CLASSES)
+        kinds = word_kinds(distinct, start.words)
+        frequent = kinds < len(start.words)
+        classes[frequent] = start.classes[kinds[frequent]]
+        return pa.table({
+            "range": pa.array([table.column("range")[0].as_py()] * (len(pieces) + 1), pa.int32()),
+            "chunk": pa.array([*table.column("chunk").to_pylist(), -1], pa.int64()),
+            "classes": pa.array([*(classes[places[a:b]].tobytes() for a, b in zip(ends, ends[1:])), None], pa.binary()),
+            "members": pa.array([None] * len(pieces) + [np.bincount(classes, minlength=CLASSES + 1)[:CLASSES].tolist()],
+                                pa.list_(pa.int64())),
+        })
+
+    return (chunks.select("chunk", "learns", "lengths", "words", "tokens")
+            .mapInArrow(split, "range int, chunk long, words binary, keys binary, counts binary")
+            .groupBy("range").applyInArrow(place, "range int, chunk long, classes binary, members array<long>"))
+
+
+def by_chunk(pieces: DataFrame, column: str) -> DataFrame:
+    """The pieces of every chunk in the order of their hash ranges."""
+    return (pieces.where("chunk >= 0").groupBy("chunk")
+            .agg(F.sort_array(F.collect_list(F.struct("range", column))).alias("pieces"))
+            .select("chunk", F.col(f"pieces.{column}").alias(column)))
+
+
+def class_steps(classes: list[bytes], tokens: np.ndarray, lengths: np.ndarray, unknown: int) -> tuple[np.ndarray, ...]:
+    """The class of each of a chunk's words, and those of all steps and their predecessors."""
+    kinds = np.frombuffer(b"".join(classes), np.uint8).astype(np.int64)
+    kinds = np.where(kinds == CLASSES, unknown, kinds)
+    return kinds, *text_steps(kinds[tokens], lengths, CLASSES)
+
+
+def learn_model(chunks: DataFrame, lookups: DataFrame, classes: DataFrame) -> Model:
+    """Estimates the class transitions of the training texts."""
+    sums = lookups.where("chunk = -1").agg(F.sum("tokens"), F.sum("distinct")).first()
+    size = CLASSES + 1
+    members = np.zeros(size, np.int64)
+    for row in (classes.where("chunk = -1").select(F.posexplode("members").alias("class", "n"))
+                .groupBy("class").agg(F.sum("n").alias("n")).collect()):
+        members[row["class"]] = row.n
+    unknown = int(members.argmax())
+    members[unknown] += 1
+    members[-1] = 1
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        pairs = np.zeros(size * size, np.int64)
+        for batch in batches:
+            for learns, lengths, tokens, own in zip(*(batch.column(i).to_pylist() for i in range(4))):
+                lengths = np.frombuffer(lengths, np.int64)
+                _, before, after = class_steps(own, np.frombuffer(tokens, np.int32), lengths, unknown)
+                taught = np.repeat(np.frombuffer(learns, bool), lengths + 1)
+                pairs += np.bincount((before * size + after)[taught], minlength=size * size)
+        found = np.flatnonzero(pairs)
+        yield pa.RecordBatch.from_arrays([pa.array(found), pa.array(pairs[found])], ["pair", "n"])
+
+    table = np.zeros(size * size)
+    for row in (chunks.select("chunk", "learns", "lengths", "tokens").join(by_chunk(classes, "classes"), "chunk")
+                .select("learns", "lengths", "tokens", "classes").mapInArrow(run, "pair long, n long")
+                .groupBy("pair").agg(F.sum("n").alias("n")).collect()):
+        table[row.pair] = row.n
+    table = table.reshape(size, size)
+    ends = int(table[:, -1].sum())
+    return Model((sums[0] or 0) + ends, (sums[1] or 0) + (ends > 0), ends, unknown,
+                 np.log10(np.maximum(smoothed(table, members)[0], 1e-300)), table.sum(axis=0), members)
 
 
-def score_chunks(chunks: DataFrame, lookups: DataFrame, model: Model) -> DataFrame:
+def score_chunks(chunks: DataFrame, lookups: DataFrame, classes: DataFrame, model: Model) -> DataFrame:
     """Both log probabilities of every text, with its numbers of tokens."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rest = model.tokens + 0.5 * (model.distinct + 1)
         within = np.log10(model.sizes + 0.5 * np.maximum(model.members, 1))
         for batch in batches:
-            for doc_ids, lengths, own, tokens, known in zip(*(batch.column(i) for i in range(5))):
+            for doc_ids, lengths, tokens, known, own in zip(*(batch.column(i) for i in range(5))):
                 lengths = np.frombuffer(lengths.as_py(), np.int64)
                 counts = np.frombuffer(b"".join(known.as_py()), np.int64)
                 tokens = np.frombuffer(tokens.as_py(), np.int32)
-                kinds = model.classes[word_kinds(np.frombuffer(own.as_py(), np.uint64), model.words)]
                 end = len(model.transitions) - 1
-                before, after = text_steps(kinds[tokens], lengths, end)
+                kinds, before, after = class_steps(own.as_py(), tokens, lengths, model.unknown)
                 is_end = np.zeros(len(after), bool)
                 ends = np.cumsum(lengths + 1)
                 is_end[ends - 1] = True
@@ -264,11 +391,10 @@ def score_chunks(chunks: DataFrame, lookups: DataFrame, model: Model) -> DataFra
                     pa.array(base), pa.array(emitted + moves)],
                     ["doc_id", "n_tokens", "n_known", "base_score", "score"])
 
-    pieces = (lookups.where("chunk >= 0").groupBy("chunk")
-              .agg(F.sort_array(F.collect_list(F.struct("range", "known"))).alias("pieces"))
-              .select("chunk", F.col("pieces.known").alias("known")))
     kind = chunks.schema["doc_ids"].dataType.elementType.simpleString()
-    return (chunks.join(pieces, "chunk").select("doc_ids", "lengths", "words", "tokens", "known")
+    return (chunks.select("chunk", "doc_ids", "lengths", "tokens")
+            .join(by_chunk(lookups, "known"), "chunk").join(by_chunk(classes, "classes"), "chunk")
+            .select("doc_ids", "lengths", "tokens", "known", "classes")
             .mapInArrow(run, f"doc_id {kind}, n_tokens long, n_known long, base_score double, score double"))
 
 
@@ -282,9 +408,11 @@ def score_texts(documents: DataFrame, training: Column) -> DataFrame:
     """
     chunks = saved(tokenised(documents, training), "class-model-chunks")
     entries = chunks.agg(F.sum("n_distinct")).first()[0] or 0
-    lookups = saved(counted(chunks, entries // RANGE_ENTRIES + 1), "class-model-counts")
-    model = learn_model(chunks, lookups)
-    return score_chunks(chunks, lookups, model).withColumn("train_tokens", F.lit(model.tokens).cast("long"))
+    ranges = entries // RANGE_ENTRIES + 1
+    lookups = saved(counted(chunks, ranges), "class-model-counts")
+    classes = saved(classified(chunks, ranges, cluster_frequent(chunks, lookups)), "class-model-classes")
+    model = learn_model(chunks, lookups, classes)
+    return score_chunks(chunks, lookups, classes, model).withColumn("train_tokens", F.lit(model.tokens).cast("long"))
 
 
 def document_scores(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -196,6 +196,20 @@ def test_class_model(documents, nothing):
     assert class_model.score_texts(nothing, F.lit(True)).count() == 0
 
 
+def test_rare_words_have_classes(spark, monkeypatch):
+    # Made-up words: those with n and with v take turns, and the last 30 of each are rare.
+    monkeypatch.setattr(class_model, "CLUSTERED_WORDS", 40)
+    words = [*range(20)] * 50 + [*range(20, 50)] * 3
+    turns = [f"{kind}{i}" for pair in zip(RANDOM.permutation(words), RANDOM.permutation(words)) for kind, i in zip("nv", pair)]
+    rare = range(20, 50)
+    texts = [" ".join(turns[i:i + 20]) for i in range(0, len(turns), 20)]
+    texts += [" ".join(f"n{i} v{i}" for i in rare), " ".join([f"n{i}" for i in rare] + [f"v{i}" for i in rare])]
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = by_id(class_model.score_texts(rows, F.col("doc_id") < len(texts) - 2))
+    usual, odd = found[len(texts) - 2], found[len(texts) - 1]
+    assert usual.base_score == pytest.approx(odd.base_score) and usual.score > odd.score + 5
+
+
 def test_leaks_with_new_parameters(spark, documents, nothing):
     question = "If a train with {} cars leaves the old station at noon and each car of the {} holds exactly {} people, how many ride?"
     items = spark.createDataFrame([(7, question.format(12, 12, 80)), (8, None), (9, ""), (9, "short one")], "item_id int, text string")
