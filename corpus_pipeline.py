@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from hearth.llm.bpe import encode_documents
@@ -30,9 +30,12 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keeps the first document of every group that shares 80 % of its five-word
-    shingles."""
+    shingles.  Of rows that repeat both doc_id and text, the first by their other
+    columns stays."""
     groups = near_copy_groups(docs)
-    return docs.join(groups.where("doc_id = component_id").select("doc_id"), "doc_id", "left_semi").select(docs.columns)
+    kept = docs.join(groups.where("doc_id = component_id").select("doc_id"), "doc_id", "left_semi")
+    repeats = Window.partitionBy("doc_id", "text").orderBy(*docs.columns)
+    return kept.withColumn("repeat", F.row_number().over(repeats)).where("repeat = 1").select(docs.columns)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
