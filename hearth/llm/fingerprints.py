@@ -31,6 +31,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
+from hearth.llm.cells import in_cells, whole_cells
 from hearth.llm.components import connected_components
 from hearth.llm.storage import saved
 
@@ -38,7 +39,7 @@ BITS = 64
 CODE_BITS = 15
 HASH_SEED = 42
 WORDS_AT_ONCE = 1 << 16
-CELL_ROWS = 50_000
+SLOT_ROWS = 50_000
 
 
 def _nearest_codewords() -> np.ndarray:
@@ -153,41 +154,18 @@ def cell_links(rows: DataFrame, distance: int) -> DataFrame:
     """Links within every cell, as (node, other)."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held: list[tuple] = []
-
-        def links(columns: list[np.ndarray]) -> pa.RecordBatch:
-            anchor, cell, home, nodes, prints = columns
-            edges = np.flatnonzero((np.diff(anchor) != 0) | (np.diff(cell) != 0)) + 1
+        for table, cells in whole_cells(batches, "anchor"):
+            home, nodes, prints = (table[c].to_numpy() for c in ("home", "node", "fingerprint"))
             found = [(np.zeros(0, np.int64),) * 2]
-            for a, b in zip([0, *edges.tolist()], [*edges.tolist(), len(anchor)]):
-                if b - a > 1:
-                    pair = joining_links(prints[a:b], home[a:b], distance)
-                    found.append(tuple(nodes[a:b][side] for side in pair))
-            return pa.RecordBatch.from_arrays([pa.array(np.concatenate(side)) for side in zip(*found)], ["node", "other"])
+            for a, b in cells:
+                pair = joining_links(prints[a:b].view(np.uint64), home[a:b], distance)
+                found.append(tuple(nodes[a:b][side] for side in pair))
+            yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(side)) for side in zip(*found)], ["node", "other"])
 
-        for batch in batches:
-            if not len(batch):
-                continue
-            columns = [batch.column(i).to_numpy(zero_copy_only=False) for i in range(5)]
-            columns[4] = columns[4].view(np.uint64)
-            # The last cell may go on in the next batch.
-            last = (columns[0] != columns[0][-1]) | (columns[1] != columns[1][-1])
-            cut = int(np.flatnonzero(last)[-1]) + 1 if last.any() else 0
-            if held and (cut or held[-1][0][0] != columns[0][0] or held[-1][1][0] != columns[1][0]):
-                whole = [np.concatenate(parts) for parts in zip(*held, [c[:cut] for c in columns])]
-                held = []
-                yield links(whole)
-            elif cut:
-                yield links([c[:cut] for c in columns])
-            held.append(tuple(c[cut:] for c in columns))
-        if held:
-            yield links([np.concatenate(parts) for parts in zip(*held)])
-
-    return (rows.repartition("anchor", "cell").sortWithinPartitions("anchor", "cell")
-            .select("anchor", "cell", "home", "node", "fingerprint").mapInArrow(run, "node long, other long"))
-
-
-def fingerprint_groups(marked: DataFrame, distance: int = 4, cell_rows: int = CELL_ROWS) -> DataFrame:
+    return rows.mapInArrow(run, "node long, other long")
+
+
+def fingerprint_groups(marked: DataFrame, distance: int = 4, slot_rows: int = SLOT_ROWS) -> DataFrame:
     """Groups of rows (doc_id, fingerprint) linked by fingerprints that differ in
     at most ``distance`` bits, 6 at most.
 
@@ -199,19 +177,7 @@ def fingerprint_groups(marked: DataFrame, distance: int = 4, cell_rows: int = CE
     marked = saved(marked.select("doc_id", "fingerprint"), "fingerprints")
     classes = saved(marked.groupBy("fingerprint").agg(F.min("doc_id").alias("node")), "fingerprint-classes")
     rows = meetings(classes.where("node IS NOT NULL"), blocks)
-    crowded = saved(rows.groupBy("anchor").count().where(F.col("count") > cell_rows)
-                    .select("anchor", F.ceil(F.col("count") / cell_rows).alias("slots")), "crowded-anchors")
-    if crowded.isEmpty():
-        rows = rows.withColumn("cell", F.lit(0).cast("long"))
-    else:
-        # Every two slots share one cell.
-        slot = F.pmod(F.xxhash64("fingerprint"), "slots")
-        cells = F.transform(F.filter(F.sequence(F.lit(0).cast("long"), F.col("slots") - 1), lambda other: other != slot),
-                            lambda other: F.least(slot, other) * F.col("slots") + F.greatest(slot, other))
-        rows = (rows.join(crowded, "anchor", "left")
-                .withColumn("cell", F.explode(F.when(F.col("slots").isNull(), F.array(F.lit(0).cast("long")))
-                                              .otherwise(cells))))
-    groups = connected_components(cell_links(rows, distance))
+    groups = connected_components(cell_links(in_cells(rows, "anchor", "fingerprint", slot_rows), distance))
     named = classes.join(groups, "node", "left").select("fingerprint", F.coalesce("component", "node").alias("component_id"))
     return marked.join(named, "fingerprint").select("doc_id", "fingerprint", "component_id")
 

@@ -48,8 +48,8 @@ def test_fingerprints_equal_plain_ones(monkeypatch):
             assert fingerprints.fingerprint(text, 4) % 2**64 == plain_fingerprint(text), text
 
 
-@pytest.mark.parametrize("cell_rows", [7, 50_000])
-def test_groups_equal_brute_force(spark, cell_rows):
+@pytest.mark.parametrize("slot_rows", [7, 50_000])
+def test_groups_equal_brute_force(spark, slot_rows):
     # Chains around a few centres, a dense ball, repeats, zero and far values.
     prints = [0, 0, 2**64 - 1]
     for center in RANDOM.integers(0, 2**63, 12).tolist():
@@ -60,7 +60,7 @@ def test_groups_equal_brute_force(spark, cell_rows):
     prints += [5 ^ (1 << int(a)) ^ (1 << int(b)) for a, b in RANDOM.integers(0, 64, (60, 2))]
     rows = [(i, p - 2**64 if p >= 2**63 else p) for i, p in enumerate(prints)]
     marked = spark.createDataFrame(rows, "doc_id long, fingerprint long").repartition(5)
-    found = {r.doc_id: r.component_id for r in fingerprints.fingerprint_groups(marked, cell_rows=cell_rows).collect()}
+    found = {r.doc_id: r.component_id for r in fingerprints.fingerprint_groups(marked, slot_rows=slot_rows).collect()}
     assert [found[i] for i in range(len(prints))] == plain_groups(prints)
 
 
