@@ -32,9 +32,9 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
-from tokenizers import Tokenizer
+from tiktoken import Encoding
 
-from hearth.llm.bpe import byte_alphabet
+from hearth.llm.bpe import WORD_PATTERN, TrieEncoder, byte_alphabet
 from hearth.llm.storage import saved
 from hearth.llm.words import slices, text_buffers
 
@@ -43,22 +43,36 @@ LINK_COLUMNS = ["chunk", "places", "times"]
 COMMA, BAR, SEMICOLON = range(3)
 
 
+def plain_tokens(vocabulary: str) -> dict[bytes, int]:
+    """The bytes and ids of a vocabulary file's tokens without special ones."""
+    spec, alphabet = json.loads(vocabulary), byte_alphabet()
+    special = {token["content"] for token in spec.get("added_tokens", [])}
+    return {bytes(alphabet[c] for c in token): i for token, i in spec["model"]["vocab"].items() if token not in special}
+
+
+def check_vocabulary(vocabulary: str) -> None:
+    """Raises ValueError unless a vocabulary's ids alone tell how texts are encoded.
+
+    They do if merges are listed in the order of the ids they make, and if the
+    bytes of every token encode to just that token: two neighbours whose bytes
+    make up a token are then always those that its merge names.
+    """
+    encoder = TrieEncoder(vocabulary)
+    made = list(encoder.parts)
+    if made != sorted(made) or not all(map(encoder.is_whole, encoder.id_of.values())):
+        raise ValueError("the vocabulary's ids do not tell how texts are encoded")
+
+
 class Aligner:
     """Encodes texts with both tokenizers and aligns their tokens."""
 
     def __init__(self, vocabulary: str, pieces: bytes):
-        self.tokenizer = Tokenizer.from_str(vocabulary)
-        self.tokenizer.encode_special_tokens = True
-        self.tokenizer.no_truncation()
-        self.tokenizer.no_padding()
+        ranks = plain_tokens(vocabulary)
+        self.encode_a = Encoding("byte-level", pat_str=WORD_PATTERN, mergeable_ranks=ranks, special_tokens={}).encode_ordinary
         self.pieces = SentencePieceProcessor(model_proto=pieces)
-        alphabet = byte_alphabet()
-        spec = json.loads(vocabulary)
-        special = {token["content"] for token in spec.get("added_tokens", [])}
-        self.bytes_a = [b""] * (max(spec["model"]["vocab"].values()) + 1)
-        for token, i in spec["model"]["vocab"].items():
-            if token not in special:
-                self.bytes_a[i] = bytes(alphabet[c] for c in token)
+        self.bytes_a = [b""] * (max(ranks.values()) + 1)
+        for token, i in ranks.items():
+            self.bytes_a[i] = token
         self.size_b = self.pieces.get_piece_size()
         self.bytes_b = [bytes([int(self.pieces.id_to_piece(i)[3:5], 16)]) if self.pieces.is_byte(i)
                         else self.pieces.id_to_piece(i).replace("▁", " ").encode() for i in range(self.size_b)]
@@ -69,7 +83,7 @@ class Aligner:
         """Token ids of A and B, none if either does not spell the text."""
         if text:
             own = text.decode()
-            a = self.tokenizer.encode(" " + own, add_special_tokens=False).ids
+            a = self.encode_a(" " + own)
             b = self.pieces.encode(own, num_threads=1)
             spelt = b" " + text
             if (b"".join(map(self.bytes_a.__getitem__, a)) == spelt
@@ -99,7 +113,8 @@ class Aligner:
         groups = ["".join(map(self.written.__getitem__, codes[a:b].tolist()))[:-1] for a, b in zip(first, first[1:])]
 
         # Between two neighbouring token ends lies one token of each side: a link.
-        cuts = np.union1d(ends_a, ends_b)
+        cuts = np.sort(np.concatenate([ends_a, ends_b]), kind="stable")
+        cuts = cuts[np.diff(cuts, prepend=0) > 0]
         token_a = np.searchsorted(ends_a, cuts)
         text = np.searchsorted(first_a, token_a, side="right") - 1
         pairs = ids_a[token_a] * self.size_b + ids_b[np.searchsorted(ends_b, cuts)]
@@ -155,6 +170,7 @@ def align_documents(documents: DataFrame, vocabulary_file: str, piece_file: str)
         vocabulary = file.read()
     with open(piece_file, "rb") as file:
         pieces = file.read()
+    check_vocabulary(vocabulary)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         own = aligner(vocabulary, pieces)
