@@ -38,7 +38,7 @@ from hearth.llm.bpe import WORD_PATTERN, TrieEncoder, byte_alphabet
 from hearth.llm.storage import saved
 from hearth.llm.words import slices, text_buffers
 
-CHUNK_BYTES = 1 << 22
+CHUNK_BYTES = 1 << 21
 LINK_COLUMNS = ["chunk", "places", "times"]
 COMMA, BAR, SEMICOLON = range(3)
 
