@@ -13,7 +13,7 @@ Folder layout below a pipeline root (see :class:`Layout`)::
     items/date=.../batch=...           order lines with their product (nested
                                        structs); a later batch may reprice a line
     items_messages/batch=...           enriched lines as keyed JSON
-    history/date=.../batch=...         every joined order-status row
+    history/date=.../batch=...         every joined order-status row, by the status's date
     orders_latest/batch=...            latest joined status per order and batch
     history_messages/batch=...         joined rows as keyed JSON
     pings/reason=.../date=.../batch=.. every ping; reason=valid is the history,
@@ -42,9 +42,9 @@ from pyspark.sql.streaming import StreamingQuery
 from hearth.operators import deliveries, orders as orders_op, products, statuses as statuses_op
 from hearth.session import spread
 from hearth.sources import cdc, decode, sinks
-from hearth.sources.feeds import FEED_SCHEMA, latest_by
+from hearth.sources.feeds import FEED_SCHEMA, arrival_struct, latest_by
 from hearth.streaming.tables import (BATCH_COLUMN, append_batch, append_latest, publish_batch, read_latest,
-                                     read_or_empty, read_stored, stream_stored)
+                                     read_or_empty, read_stored, read_table, stream_stored)
 
 # The newest record of an order has the latest event time, then the latest arrival.
 NEWEST = ("ts", "timestamp", "partition", "offset")
@@ -90,35 +90,47 @@ ORDERS_STORED = T.StructType([
 DISPATCHES_STORED = ("id string, courierId bigint, branchId bigint, ts timestamp, timestamp timestamp, "
                      "partition int, offset bigint, batch int")
 
-NO_DATA_BATCHES = "spark.sql.streaming.noDataMicroBatches.enabled"
+# An inner join's batch without data only evicts expired state, which the next
+# data batch does as well.
+DATA_BATCHES_ONLY = {"spark.sql.streaming.noDataMicroBatches.enabled": "false"}
+# State that grows with every key ever seen is kept on disk, and a batch saves
+# only what it changed.
+STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
 
 
-def _start(df: DataFrame, name: str, layout: Layout, write, trigger: dict | None,
-           output_mode: str = "append", data_batches_only: bool = False) -> StreamingQuery:
+def _start(df: DataFrame, name: str, layout: Layout, write, trigger: dict | None, output_mode: str = "append",
+           settings: dict[str, str] | None = None, keep: bool = False) -> StreamingQuery:
     """Starts ``write`` as a ``foreachBatch`` query.
 
-    ``data_batches_only`` suits inner joins: a batch without data there only
-    evicts expired state, which the next data batch does as well, so such
-    batches are not run.  A query reads the setting once when it starts.
+    ``keep`` holds each batch's rows until it is written, so that what leads to
+    them runs once.  A query reads ``settings`` once, when it starts.
     """
     def write_nonempty(batch: DataFrame, batch_id: int) -> None:
+        if keep:
+            batch.persist()
         # Batches run only to move the watermark carry no rows to store.
         if not batch.isEmpty():
             write(batch, batch_id)
+        if keep:
+            batch.unpersist()
     writer = (df.writeStream.queryName(f"{name}_{abs(hash(layout.root)) % 10**8}")
               .outputMode(output_mode)
               .option("checkpointLocation", layout.checkpoint(name))
-              .foreachBatch(write_nonempty))
-    writer = writer.trigger(**(trigger or {"availableNow": True}))
-    if not data_batches_only:
-        return writer.start()
+              .foreachBatch(write_nonempty)
+              .trigger(**(trigger or {"availableNow": True})))
     conf = df.sparkSession.conf
-    previous = conf.get(NO_DATA_BATCHES, "true")
-    conf.set(NO_DATA_BATCHES, "false")
+    previous = {key: conf.get(key, None) for key in settings or {}}
     try:
+        for key, value in (settings or {}).items():
+            conf.set(key, value)
         return writer.start()
     finally:
-        conf.set(NO_DATA_BATCHES, previous)
+        for key, value in previous.items():
+            conf.unset(key) if value is None else conf.set(key, value)
 
 
 def orders_stream(spark: SparkSession, layout: Layout) -> DataFrame:
@@ -130,24 +142,26 @@ def ingest_orders(spark: SparkSession, records: DataFrame, layout: Layout,
                   trigger: dict | None = None) -> StreamingQuery:
     """Order topic -> typed, append-only orders table partitioned by date.
 
-    Invalid records go to the quarantine table with their reason.  Within a
-    micro-batch retries collapse to the earliest arrival; ids already stored
-    by earlier batches are left out, so each order id is stored once.  Each
-    batch is published once, so jobs that stream the table count no order
-    twice when this job stops before it can record its progress.
+    Invalid records go to the quarantine table with their reason.  Each order id
+    is stored once, as the earliest arrival of the first batch that holds it: the
+    query's state remembers every id, so a batch costs its own size however many
+    orders are stored.  Each batch is published once, so jobs that stream the table
+    count no order twice when this job stops before it can record its progress.
     """
+    # The current timestamp is one and the same for a whole batch, also when it is run again.
+    decoded = decode.decode_orders(records).withColumn("batch_time", F.current_timestamp())
+    valid = F.col("reason") == "valid"
+    record = F.struct(*[F.when(~valid, F.col(c)).alias(c) if c == "value" else c for c in decoded.columns if c != "batch_time"])
+    # Invalid records have no id to go by and are told apart by their place in the topic.
+    seen = (decoded.groupBy(F.when(valid, F.col("id")).alias("order_id"), F.when(~valid, F.struct("partition", "offset")).alias("place"))
+            .agg(F.min_by(record, arrival_struct()).alias("record"), F.min("batch_time").alias("since")))
+    fresh = seen.where(F.col("since") == F.current_timestamp()).select("record.*")
+
     def write(batch: DataFrame, batch_id: int) -> None:
-        decoded = decode.decode_orders(batch).withColumns({
-            "value": F.when(F.col("reason") != "valid", F.col("value"))}).persist()
-        append_batch(decode.quarantine(decoded), layout.orders_quarantine, batch_id)
-        fresh = orders_op.orders_table(decoded, with_extra=True)
-        stored = read_stored(spark, layout.orders, ORDERS_STORED)
-        if stored is not None:
-            seen = stored.where(F.col(BATCH_COLUMN) != batch_id).select("id")
-            fresh = fresh.join(seen, "id", "left_anti")
-        publish_batch(orders_op.with_date(fresh), layout.orders, batch_id, ("date",))
-        decoded.unpersist()
-    return _start(records, "ingest_orders", layout, write, trigger)
+        append_batch(decode.quarantine(batch), layout.orders_quarantine, batch_id)
+        new = batch.where(valid).select(*orders_op.ORDER_COLUMNS, *orders_op.ORDER_EXTRA)
+        publish_batch(orders_op.with_date(new), layout.orders, batch_id, ("date",))
+    return _start(fresh, "ingest_orders", layout, write, trigger, "update", STATE_ON_DISK, keep=True)
 
 
 def ingest_dispatches(spark: SparkSession, records: DataFrame, layout: Layout,
@@ -200,35 +214,41 @@ def ingest_items(spark: SparkSession, layout: Layout, trigger: dict | None = Non
     New orders and new product changes arrive as one stream.  A change can
     arrive after orders that it applies to; the stored lines of its product
     are then priced again, and those whose product differs are stored and
-    published once more.  Lines without a product version are stored too, so
-    that a later change can still price them.
+    published once more.  A batch without changes reads no stored lines, and
+    one with changes reads those since the earliest of them.  Lines without a
+    product version are stored too, so that a later change can still price them.
     """
     changes = stream_stored(spark, layout.changes, FEED_SCHEMA)
     arrivals = (orders_stream(spark, layout).select(F.struct("id", "ts", "items").alias("order"))
                 .unionByName(changes.select(F.struct(*FEED_SCHEMA.names).alias("change")), allowMissingColumns=True))
 
+    def repriced(changed: DataFrame, versions: DataFrame, batch_id: int) -> DataFrame | None:
+        since = changed.agg(F.min("since")).first()[0]
+        stored = None if since is None else read_table(spark, layout.items)
+        if stored is None:
+            return None
+        since_date = F.to_date(F.lit(since))
+        touched = (stored.where((F.col(BATCH_COLUMN) < batch_id) & (F.col("date") >= since_date))
+                   .join(changed, (F.col("orderItem.productId") == F.col("changed_id")) & (F.col("ts") >= F.col("since")), "left_semi"))
+        earlier = newest_lines(touched)
+        again = products.join_versions(earlier.select("orderId", "line_no", "orderItem.*", "ts"), versions, all_lines=True)
+        before = earlier.select("orderId", "line_no", F.col("product").alias("before"))
+        return line_structs(again).join(before, ["orderId", "line_no"]).where(~F.col("product").eqNullSafe(F.col("before")))
+
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
         versions = products.product_versions(read_or_empty(spark, layout.changes, FEED_SCHEMA))
         lines = orders_op.explode_items(batch.where("order IS NOT NULL").select("order.*"))
         rows = line_structs(products.join_versions(lines, versions, all_lines=True))
-        stored = read_stored(spark, layout.items)
-        if stored is not None:
-            earlier = newest_lines(stored.where(F.col(BATCH_COLUMN) < batch_id))
-            changed = products.changed_since(batch.where("change IS NOT NULL").select("change.*"))
-            touched = earlier.join(changed, (F.col("orderItem.productId") == F.col("changed_id"))
-                                   & (F.col("ts") >= F.col("since")))
-            again = touched.select("orderId", "line_no", "orderItem.*", "ts")
-            repriced = line_structs(products.join_versions(again, versions, all_lines=True))
-            before = touched.select("orderId", "line_no", F.col("product").alias("before"))
-            rows = rows.unionByName(repriced.join(before, ["orderId", "line_no"])
-                                    .where(~F.col("product").eqNullSafe(F.col("before"))).drop("before"))
+        again = repriced(products.changed_since(batch.where("change IS NOT NULL").select("change.*")), versions, batch_id)
+        if again is not None:
+            rows = rows.unionByName(again, allowMissingColumns=True)
+        else:
+            rows = rows.withColumn("before", F.col("product"))
         rows = rows.persist()
-        append_batch(rows.withColumn("date", F.to_date("ts")), layout.items, batch_id, ("date",))
-        append_batch(item_messages(flat_lines(rows)), layout.items_messages, batch_id)
+        append_batch(rows.drop("before").withColumn("date", F.to_date("ts")), layout.items, batch_id, ("date",))
+        append_batch(item_messages(rows), layout.items_messages, batch_id)
         rows.unpersist()
-        batch.unpersist()
-    return _start(arrivals, "ingest_items", layout, write, trigger)
+    return _start(arrivals, "ingest_items", layout, write, trigger, keep=True)
 
 
 def line_structs(lines: DataFrame) -> DataFrame:
@@ -256,20 +276,32 @@ def flat_lines(lines: DataFrame) -> DataFrame:
         F.col("orderItem.price").alias("line_price"))
 
 
-def item_messages(enriched: DataFrame) -> DataFrame:
+def item_messages(lines: DataFrame) -> DataFrame:
+    """Lines that have a product, or had one ``before``, as JSON keyed by product.
+
+    A line that lost its product is taken back with a null value.  The columns
+    orderId and line_no tell which line a later message corrects.
+    """
     value = F.struct(
         "orderId",
         sinks.iso_utc(F.col("ts")).alias("createdAt"),
-        F.struct(F.col("productId").cast("string").alias("id"), "name", "category", "image",
-                 F.col("product_price").alias("price")).alias("product"),
-        F.struct(F.col("productId").cast("string").alias("productId"), "quantity",
-                 F.col("line_price").alias("price")).alias("orderItem"))
-    return sinks.keyed_json(enriched, F.col("productId"), value)
+        F.col("product").withField("id", F.col("product.id").cast("string")).alias("product"),
+        F.struct(F.col("product.id").cast("string").alias("productId"), F.col("orderItem.quantity").alias("quantity"),
+                 F.col("orderItem.price").alias("price")).alias("orderItem"))
+    return lines.where("product IS NOT NULL OR before IS NOT NULL").select(
+        "orderId", "line_no", F.coalesce("product.id", "before.id").cast("string").alias("key"),
+        F.when(F.col("product").isNotNull(), F.to_json(value, sinks.JSON_OPTIONS)).alias("value"))
+
+
+def current_messages(spark: SparkSession, layout: Layout) -> DataFrame:
+    """The message in force for every order line, as key and value."""
+    newest = latest_by(read_table(spark, layout.items_messages), ["orderId", "line_no"], [F.col(BATCH_COLUMN)], ["key", "value"])
+    return newest.where("value IS NOT NULL").select("key", "value")
 
 
 def stored_items(spark: SparkSession, layout: Layout) -> DataFrame:
     """The enriched items table in its flat reporting form."""
-    return flat_lines(newest_lines(spark.read.parquet(layout.items))).drop("line_price")
+    return flat_lines(newest_lines(read_table(spark, layout.items))).drop("line_price")
 
 
 def join_statuses(spark: SparkSession, status_records: DataFrame, layout: Layout,
@@ -283,7 +315,7 @@ def join_statuses(spark: SparkSession, status_records: DataFrame, layout: Layout
     latest row per order.
     """
     o = (orders_stream(spark, layout)
-         .select(F.col("id").alias("order_id"), "userId", "items", "price", F.col("ts").alias("order_ts"), "date")
+         .select(F.col("id").alias("order_id"), "userId", "items", "price", F.col("ts").alias("order_ts"))
          .withWatermark("order_ts", grace))
     s = (statuses_op.valid_statuses(decode.decode_statuses(status_records))
          .select("id", "status", "ts", "timestamp", "partition", "offset")
@@ -292,10 +324,9 @@ def join_statuses(spark: SparkSession, status_records: DataFrame, layout: Layout
     joined = o.join(s, (o["order_id"] == s["id"]) & (s["ts"] >= o["order_ts"] - band)
                     & (s["ts"] <= o["order_ts"] + band))
     rows = joined.select("id", "userId", "status", "items", "price", "ts", "timestamp", "partition", "offset",
-                         "order_ts", "date")
+                         "order_ts", F.to_date(s["ts"]).alias("date"))
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
         # Messages go out once per (order, status time, status): pairs already
         # stored by an earlier batch, or repeated within this one, are skipped.
         pairs = batch.dropDuplicates(["id", "ts", "status"])
@@ -309,8 +340,7 @@ def join_statuses(spark: SparkSession, status_records: DataFrame, layout: Layout
         value = F.struct("id", "userId", "status", sinks.iso_utc(F.col("ts")).alias("createdAt"), "price", "items")
         append_batch(sinks.keyed_json(pairs, F.col("id"), value), layout.history_messages, batch_id)
         append_latest(batch.drop("order_ts"), layout.orders_latest, batch_id, ["id"], [F.col(c) for c in NEWEST])
-        batch.unpersist()
-    return _start(rows, "join_statuses", layout, write, trigger, data_batches_only=True)
+    return _start(rows, "join_statuses", layout, write, trigger, settings=DATA_BATCHES_ONLY, keep=True)
 
 
 def ingest_pings(spark: SparkSession, records: DataFrame, layout: Layout,
@@ -340,7 +370,7 @@ def ingest_pings(spark: SparkSession, records: DataFrame, layout: Layout,
 
 def stored_pings(spark: SparkSession, layout: Layout) -> DataFrame:
     """All valid pings stored by :func:`ingest_pings`."""
-    return spark.read.parquet(layout.pings).where(F.col("reason") == "valid")
+    return read_table(spark, layout.pings).where(F.col("reason") == "valid")
 
 
 def latest_orders(spark: SparkSession, layout: Layout) -> DataFrame:

@@ -8,11 +8,18 @@ appears whole, in one rename, and is never rewritten, because a file stream
 takes a rewritten file for new data.  Latest-row tables only ever gain the
 newest rows of each batch; readers pick the newest row per key.  A batch
 therefore costs its own size, and a stop halfway loses nothing.
+
+The upkeep jobs write a table's rows anew into few large files beside it and then
+publish a version: a small file that names the folders which now hold the table
+up to some batch.  ``read_table`` takes the newest version and the batches after
+it.  No file is ever changed or removed, so a reader that started earlier still
+finishes.
 """
 
 from __future__ import annotations
 
 import uuid
+from dataclasses import dataclass
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -37,7 +44,7 @@ def read_stored(spark: SparkSession, path: str, schema: T.StructType | str | Non
 
 def read_or_empty(spark: SparkSession, path: str, schema: T.StructType | str) -> DataFrame:
     """A stored table, without rows when nothing has been written yet."""
-    stored = read_stored(spark, path, schema)
+    stored = read_table(spark, path, schema)
     return spark.createDataFrame([], schema) if stored is None else stored
 
 
@@ -53,23 +60,71 @@ def append_batch(df: DataFrame, path: str, batch_id: int, partition_cols: tuple[
      .partitionBy(*partition_cols, BATCH_COLUMN).parquet(path))
 
 
-def publish_batch(df: DataFrame, path: str, batch_id: int, partition_cols: tuple[str, ...] = ()) -> None:
-    """Publishes one micro-batch's rows once; replaying a published batch changes nothing.
+def publish(df: DataFrame, target: str, partition_cols: tuple[str, ...] = ()) -> bool:
+    """Writes ``df`` as the folder ``target`` in one step; False if that exists.
 
-    The rows are written beside the table and moved into it by one folder
-    rename, so the storage must rename folders atomically, as HDFS does.
+    The rows are written beside it and moved by one folder rename, so the storage
+    must rename folders atomically, as HDFS does.
     """
     spark = df.sparkSession
     folder = spark._jvm.org.apache.hadoop.fs.Path
-    target = folder(f"{path}/{BATCH_COLUMN}={int(batch_id)}")
-    storage = target.getFileSystem(spark._jsc.hadoopConfiguration())
-    if storage.exists(target):
-        return
-    staged = f"{path}_staged/{uuid.uuid4().hex}"
+    published = folder(target)
+    storage = published.getFileSystem(spark._jsc.hadoopConfiguration())
+    if storage.exists(published):
+        return False
+    staged = f"{target.rsplit('/', 1)[0]}_staged/{uuid.uuid4().hex}"
     df.write.partitionBy(*partition_cols).parquet(staged)
-    storage.mkdirs(target.getParent())
-    if not storage.rename(folder(staged), target):
-        raise RuntimeError(f"cannot publish {staged} as {target.toString()}")
+    storage.mkdirs(published.getParent())
+    if not storage.rename(folder(staged), published):
+        raise RuntimeError(f"cannot publish {staged} as {target}")
+    return True
+
+
+def publish_batch(df: DataFrame, path: str, batch_id: int, partition_cols: tuple[str, ...] = ()) -> None:
+    """Publishes one micro-batch's rows once; replaying a published batch changes nothing."""
+    publish(df, f"{path}/{BATCH_COLUMN}={int(batch_id)}", partition_cols)
+
+
+@dataclass(frozen=True)
+class Version:
+    """What holds a table up to ``last_batch``: folders below ``<path>_packed``,
+    each with its number of rows and files and its size."""
+
+    number: int = 0
+    last_batch: int = -1
+    folders: tuple = ()
+
+
+VERSION_STORED = "last_batch bigint, folders array<struct<folder: string, rows: bigint, files: bigint, bytes: bigint>>"
+
+
+def newest_version(spark: SparkSession, path: str) -> Version:
+    versions = read_stored(spark, f"{path}_versions", VERSION_STORED)
+    numbers = [int(file.split("/number=")[1].split("/")[0]) for file in versions.inputFiles()] if versions is not None else []
+    if not numbers:
+        return Version()
+    row = spark.read.schema(VERSION_STORED).parquet(f"{path}_versions/number={max(numbers)}").first()
+    return Version(max(numbers), row.last_batch, tuple(row.folders))
+
+
+def read_packed(spark: SparkSession, path: str, folders: list[str], schema: T.StructType) -> DataFrame:
+    """Rows of packed folders, with the columns of ``schema``."""
+    reader = spark.read.schema(schema).option("basePath", f"{path}_packed")
+    return reader.parquet(*[f"{path}_packed/{folder}" for folder in folders]).select(*schema.names)
+
+
+def read_table(spark: SparkSession, path: str, schema: T.StructType | None = None,
+               version: Version | None = None) -> DataFrame | None:
+    """A stored table as its newest version and the batches after it hold it, or
+    None when nothing has been written yet."""
+    version = version or newest_version(spark, path)
+    loose = read_stored(spark, path, schema)
+    if loose is None or not version.number:
+        return loose
+    newer = loose.where(F.col(BATCH_COLUMN) > version.last_batch)
+    if not version.folders:
+        return newer
+    return read_packed(spark, path, [f.folder for f in version.folders], loose.schema).unionByName(newer)
 
 
 def append_latest(df: DataFrame, path: str, batch_id: int, keys: list[str], order: list[Column]) -> None:
@@ -80,5 +135,5 @@ def append_latest(df: DataFrame, path: str, batch_id: int, keys: list[str], orde
 
 def read_latest(spark: SparkSession, path: str, keys: list[str], order: list[Column]) -> DataFrame:
     """The row per key that is greatest in ``order`` over all batches."""
-    stored = spark.read.parquet(path).drop(BATCH_COLUMN)
+    stored = read_table(spark, path).drop(BATCH_COLUMN)
     return latest_by(stored, keys, order, [c for c in stored.columns if c not in keys])
