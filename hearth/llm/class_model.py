@@ -30,6 +30,8 @@ from hearth.llm.words import slices, text_buffers, words
 
 CHUNK_BYTES = 4 << 20
 RANGE_ENTRIES = 1 << 20
+# A word has several classes around it, so ranges are cut finer to count those.
+NEIGHBOUR_RANGES = 4
 CLASSES = 64
 CLUSTERED_WORDS = 1000
 EXCHANGE_ROUNDS = 8
@@ -87,11 +89,12 @@ def tokenised(documents: DataFrame, training: Column) -> DataFrame:
              "words binary, counts binary, tokens binary")
 
 
-def range_cuts(hashes: np.ndarray, ranges: int) -> list[tuple[int, int]]:
-    """Where each hash range begins and ends in sorted ``hashes``."""
-    width = (1 << 64) // ranges + 1
-    cuts = np.searchsorted(hashes, np.array([i * width for i in range(ranges)], np.uint64)).tolist()
-    return list(zip(cuts, [*cuts[1:], len(hashes)]))
+def range_pieces(hashes: np.ndarray, ranges: int) -> list[tuple[int, int, int]]:
+    """The hash ranges that sorted ``hashes`` fall into: (range, first, last
+    exclusive).  Without hashes, range 0 has an empty piece."""
+    owners = (hashes >> np.uint64(32)) * np.uint64(ranges) >> np.uint64(32)
+    cuts = [0, *(np.flatnonzero(owners[1:] != owners[:-1]) + 1).tolist(), len(hashes)]
+    return [(int(owners[a]) if a < b else 0, a, b) for a, b in zip(cuts, cuts[1:])]
 
 
 def counted(chunks: DataFrame, ranges: int) -> DataFrame:
@@ -102,11 +105,11 @@ def counted(chunks: DataFrame, ranges: int) -> DataFrame:
         for batch in batches:
             for chunk, hashes, counts in zip(*(batch.column(i).to_pylist() for i in range(3))):
                 hashes, counts = np.frombuffer(hashes, np.uint64), np.frombuffer(counts, np.int64)
-                pieces = range_cuts(hashes, ranges)
+                pieces = range_pieces(hashes, ranges)
                 yield pa.RecordBatch.from_arrays([
-                    pa.array(range(ranges), pa.int32()), pa.array([chunk] * ranges),
-                    pa.array([hashes[a:b].tobytes() for a, b in pieces], pa.binary()),
-                    pa.array([counts[a:b].tobytes() for a, b in pieces], pa.binary())],
+                    pa.array([r for r, _, _ in pieces], pa.int32()), pa.array([chunk] * len(pieces)),
+                    pa.array([hashes[a:b].tobytes() for _, a, b in pieces], pa.binary()),
+                    pa.array([counts[a:b].tobytes() for _, a, b in pieces], pa.binary())],
                     ["range", "chunk", "words", "counts"])
 
     def count(table: pa.Table) -> pa.Table:
@@ -146,11 +149,13 @@ def text_steps(kinds: np.ndarray, lengths: np.ndarray, end: int) -> tuple[np.nda
     """The words of all texts with an end after each text, and each one's
     predecessor; a text begins after an end."""
     ends = np.cumsum(lengths + 1) - 1
-    steps = np.empty(len(kinds) + len(lengths), np.int64)
+    steps = np.empty(len(kinds) + len(lengths), kinds.dtype)
     inner = np.ones(len(steps), bool)
     inner[ends] = False
     steps[inner], steps[ends] = kinds, end
-    return np.concatenate([[end], steps[:-1]]), steps
+    before = np.roll(steps, 1)
+    before[:1] = end
+    return before, steps
 
 
 def pair_counts(chunks: DataFrame, clustered: np.ndarray) -> np.ndarray:
@@ -250,28 +255,32 @@ def classified(chunks: DataFrame, ranges: int, start: Start) -> DataFrame:
     (chunk -1) how many words each class has.  Words that training lacks have
     the class CLASSES."""
     size = CLASSES + 2
+    classes = start.classes.astype(np.int32)
 
     def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for chunk, learns, lengths, own, tokens in zip(*(batch.column(i).to_pylist() for i in range(5))):
+            for row in zip(*(batch.column(i) for i in range(5))):
+                chunk, learns, lengths, own, tokens = (value.as_py() for value in row)
                 learns, lengths = np.frombuffer(learns, bool), np.frombuffer(lengths, np.int64)
                 own, tokens = np.frombuffer(own, np.uint64), np.frombuffer(tokens, np.int32)
-                before, steps = text_steps(start.classes[word_kinds(own, start.words)][tokens], lengths, size - 1)
+                before, steps = text_steps(classes[word_kinds(own, start.words)][tokens], lengths, size - 1)
                 inner = np.ones(len(steps), bool)
                 inner[np.cumsum(lengths + 1) - 1] = False
-                after = np.concatenate([steps[1:], [size - 1]])
                 taught = np.repeat(learns, lengths)
-                word = tokens[taught].astype(np.int64) * (2 * size)
-                keys, counts = np.unique(np.concatenate([word + before[inner][taught], word + size + after[inner][taught]]),
-                                         return_counts=True)
-                pieces = range_cuts(own, ranges)
-                cuts = np.searchsorted(keys, [a * 2 * size for a, _ in pieces] + [len(own) * 2 * size])
+                # A chunk's words and the classes around them make one number each.
+                word = tokens[taught].astype(np.int32 if len(own) * 2 * size < 1 << 31 else np.int64) * (2 * size)
+                keys = np.concatenate([word + before[inner][taught],
+                                       word + size + np.append(steps[1:], steps.dtype.type(size - 1))[inner][taught]])
+                del before, steps, inner, taught, word
+                keys, counts = np.unique(keys, return_counts=True)
+                pieces = range_pieces(own, ranges)
+                cuts = np.searchsorted(keys, [a * 2 * size for _, a, _ in pieces] + [len(own) * 2 * size])
                 yield pa.RecordBatch.from_arrays([
-                    pa.array(range(ranges), pa.int32()), pa.array([chunk] * ranges),
-                    pa.array([own[a:b].tobytes() for a, b in pieces], pa.binary()),
+                    pa.array([r for r, _, _ in pieces], pa.int32()), pa.array([chunk] * len(pieces)),
+                    pa.array([own[a:b].tobytes() for _, a, b in pieces], pa.binary()),
                     # Steps from key to key are small numbers, which compress well.
                     pa.array([np.diff(keys[i:j], prepend=a * 2 * size).astype(np.int32).tobytes()
-                              for (a, _), i, j in zip(pieces, cuts, cuts[1:])], pa.binary()),
+                              for (_, a, _), i, j in zip(pieces, cuts, cuts[1:])], pa.binary()),
                     pa.array([counts[i:j].astype(np.int32).tobytes() for i, j in zip(cuts, cuts[1:])], pa.binary())],
                     ["range", "chunk", "words", "keys", "counts"])
 
@@ -288,22 +297,22 @@ def classified(chunks: DataFrame, ranges: int, start: Start) -> DataFrame:
         counts = np.concatenate([np.frombuffer(c, np.int32) for c in table.column("counts").to_pylist()])
         order = np.argsort(owners, kind="stable")
         owners, sides, counts = owners[order], sides[order], counts[order]
-        classes = np.full(len(distinct), CLASSES, np.uint8)
+        found = np.full(len(distinct), CLASSES, np.uint8)
         for first in range(0, len(distinct), 1 << 14):
             last = min(first + (1 << 14), len(distinct))
             i, j = np.searchsorted(owners, [first, last])
             near = np.bincount((owners[i:j].astype(np.int64) - first) * (2 * size) + sides[i:j], counts[i:j],
                                (last - first) * 2 * size).reshape(-1, 2 * size)
             best = (near @ start.affinity[:-1] + start.affinity[-1]).argmax(axis=1)
-            classes[first:last] = np.where(near.any(axis=1), best, CLASSES)
+            found[first:last] = np.where(near.any(axis=1), best, CLASSES)
         kinds = word_kinds(distinct, start.words)
         frequent = kinds < len(start.words)
-        classes[frequent] = start.classes[kinds[frequent]]
+        found[frequent] = start.classes[kinds[frequent]]
         return pa.table({
             "range": pa.array([table.column("range")[0].as_py()] * (len(pieces) + 1), pa.int32()),
             "chunk": pa.array([*table.column("chunk").to_pylist(), -1], pa.int64()),
-            "classes": pa.array([*(classes[places[a:b]].tobytes() for a, b in zip(ends, ends[1:])), None], pa.binary()),
-            "members": pa.array([None] * len(pieces) + [np.bincount(classes, minlength=CLASSES + 1)[:CLASSES].tolist()],
+            "classes": pa.array([*(found[places[a:b]].tobytes() for a, b in zip(ends, ends[1:])), None], pa.binary()),
+            "members": pa.array([None] * len(pieces) + [np.bincount(found, minlength=CLASSES + 1)[:CLASSES].tolist()],
                                 pa.list_(pa.int64())),
         })
 
@@ -410,7 +419,7 @@ def score_texts(documents: DataFrame, training: Column) -> DataFrame:
     entries = chunks.agg(F.sum("n_distinct")).first()[0] or 0
     ranges = entries // RANGE_ENTRIES + 1
     lookups = saved(counted(chunks, ranges), "class-model-counts")
-    classes = saved(classified(chunks, ranges, cluster_frequent(chunks, lookups)), "class-model-classes")
+    classes = saved(classified(chunks, ranges * NEIGHBOUR_RANGES, cluster_frequent(chunks, lookups)), "class-model-classes")
     model = learn_model(chunks, lookups, classes)
     return score_chunks(chunks, lookups, classes, model).withColumn("train_tokens", F.lit(model.tokens).cast("long"))
 
