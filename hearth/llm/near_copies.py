@@ -14,8 +14,14 @@ and a region whose rows are all in one component has no link left to add, so
 later rounds need the sets of few classes.
 
 Sorted rows are cut into ranges, so no task depends on the size of a group, and
-a task emits at most one link for each row.  Null texts and texts without words
-have an empty set and are linked with nothing.
+a task emits at most one link for each row.  A region with more rows than a row
+is compared with may still hide links, if its rows are not all in one component:
+texts of one template that are just not similar enough.  Such regions are searched
+once more without that limit, by prefix filtering: two similar sets share one of
+their rarest shingles.
+
+Null texts and texts without words have an empty set and are linked with nothing.
+Rows that repeat a doc_id are texts of their own.
 """
 
 from __future__ import annotations
@@ -27,8 +33,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hearth.llm.cells import in_cells, whole_cells
 from hearth.llm.components import connected_components
-from hearth.llm.storage import saved
+from hearth.llm.storage import rows_apart, saved
 from hearth.llm.words import mix, shingles, slices, text_buffers, words
 
 ROUNDS = ((0, 2), (2, 6), (6, 16))
@@ -37,6 +44,8 @@ COMPONENTS = 96
 KEY_COMPONENTS = 16
 MIN_DEPTH = 4
 NEIGHBOURS = 256
+SLOT_SETS = 4000
+PAIRS_AT_ONCE = 1 << 20
 TABLE_BITS = 20
 SET_BYTES = 6
 
@@ -125,6 +134,11 @@ def full_sets(placed: DataFrame, size: int) -> DataFrame:
         run, f"node {node}, places {places}, shingles binary")
 
 
+def similar(one: np.ndarray, two: np.ndarray, percent: int) -> bool:
+    common = len(np.intersect1d(one, two, assume_unique=True))
+    return 100 * common >= percent * (len(one) + len(two) - common)
+
+
 class Linker:
     """Confirms links between neighbours of a sorted signature order."""
 
@@ -165,8 +179,7 @@ class Linker:
                 other = self.ids[others[i]]
                 if self.root(other) == self.root(node):
                     continue
-                common = len(np.intersect1d(own, self.sets[others[i]], assume_unique=True))
-                if 100 * common >= self.percent * (len(own) + int(sizes[i]) - common):
+                if similar(own, self.sets[others[i]], self.percent):
                     self.parents[self.root(node)] = self.root(other)
                     yield node, other
         self.ids.append(node)
@@ -176,12 +189,73 @@ class Linker:
             del self.ids[0], self.sets[0], self.places[0]
 
 
-def near_copy_groups(documents: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:
+def candidates(sets: list[np.ndarray], components: np.ndarray, percent: int) -> Iterator[np.ndarray]:
+    """Pairs of sets from different components that could be similar enough, by a
+    shingle that is among the rarest of both; a pair may come more than once.
+
+    If sets are taken in order of size, the smaller one of a pair needs only the
+    shingles that it may lack beside a set of its own size.
+    """
+    sizes = np.array(list(map(len, sets)))
+    owners = np.repeat(np.arange(len(sets)), sizes)
+    _, shingle, counts = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+    order = np.lexsort((shingle, counts[shingle], owners))
+    shingle, place = shingle[order], np.arange(len(owners)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
+    far = np.flatnonzero(place <= (sizes - -(-percent * sizes // 100))[owners])
+    far = far[np.lexsort((sizes[owners[far]], shingle[far]))]
+    near = place[far] <= (sizes - -(-2 * percent * sizes // (100 + percent)))[owners[far]]
+    edges = np.flatnonzero(np.diff(shingle[far], prepend=-1, append=-1))
+    ends = np.repeat(edges[1:], np.diff(edges))
+    # Shingles that only one component has lead to no new link.
+    own = components[owners[far]]
+    mixed = np.minimum.reduceat(own, edges[:-1]) != np.maximum.reduceat(own, edges[:-1])
+    first = np.flatnonzero(near & np.repeat(mixed, np.diff(edges)))
+    partners = ends[first] - first - 1
+    for part in np.split(first, np.flatnonzero(np.diff(np.cumsum(partners) // PAIRS_AT_ONCE)) + 1):
+        more = ends[part] - part - 1
+        left = np.repeat(part, more)
+        right = left + 1 + np.arange(len(left)) - np.repeat(np.cumsum(more) - more, more)
+        pairs = owners[far[np.stack([left, right])]]
+        pairs = pairs[:, components[pairs[0]] != components[pairs[1]]]
+        small, large = np.sort(sizes[pairs], axis=0)
+        yield np.unique(np.sort(pairs[:, 100 * small >= percent * large], axis=0), axis=1)
+
+
+def crowded_links(rows: DataFrame, percent: int, slot_sets: int) -> DataFrame:
+    """Links that join components within a region, however many rows it has."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for table, cells in whole_cells(batches, "place"):
+            nodes, components = table["node"].to_numpy(), table["component"].to_numpy()
+            links = []
+            for a, b in cells:
+                sets = [unpack(own.as_py()) for own in table["shingles"].slice(a, b - a)]
+                linker = Linker(percent)
+                for pairs in candidates(sets, components[a:b], percent):
+                    for i, j in pairs.T.tolist():
+                        roots = linker.root(int(components[a + i])), linker.root(int(components[a + j]))
+                        if roots[0] != roots[1] and similar(sets[i], sets[j], percent):
+                            linker.parents[roots[0]] = roots[1]
+                            links.append((int(nodes[a + i]), int(nodes[a + j])))
+            yield pa.RecordBatch.from_arrays([pa.array([link[i] for link in links], pa.int64()) for i in (0, 1)],
+                                             ["node", "other"])
+
+    return in_cells(rows, "place", "node", slot_sets).mapInArrow(run, "node long, other long")
+
+
+def near_copy_groups(documents: DataFrame, shingle_words: int = 5, percent: int = 80,
+                     slot_sets: int = SLOT_SETS) -> DataFrame:
     """Groups of ``documents`` (doc_id, text) linked by a shingle-set similarity
     of at least ``percent``.
 
     Returns doc_id, n_shingles and component_id, the group's smallest doc_id.
     """
+    if (rows := rows_apart(documents)) is not None:
+        numbered = rows.select(F.col("row").alias("doc_id"), "text")
+        found = near_copy_groups(numbered, shingle_words, percent, slot_sets).withColumnRenamed("doc_id", "row")
+        found = saved(rows.select("row", "doc_id").join(found, "row"), "near-copy-rows")
+        least = found.groupBy("component_id").agg(F.min("doc_id").alias("least"))
+        return found.join(least, "component_id").select("doc_id", "n_shingles", F.col("least").alias("component_id"))
     signed = saved(signatures(documents, shingle_words), "near-copy-signatures")
     same = ["digest", "digest2", "n_shingles"]
     classes = saved(signed.where("n_shingles > 0").groupBy(*same)
@@ -221,6 +295,16 @@ def near_copy_groups(documents: DataFrame, shingle_words: int = 5, percent: int
                  .sortWithinPartitions("order", "key", "node").select("order", "region", "node", "component", "shingles")
                  .mapInArrow(run, "node long, other long"))
         groups = connected_components(links if groups is None else links.union(groups))
+    rows = (sets.select("node", F.inline("places")).join(groups, "node", "left")
+            .select("node", "order", "region", F.coalesce("component", "node").alias("component")))
+    crowded = saved(rows.groupBy("order", "region").agg(F.count("*").alias("n"), F.min("component").alias("least"),
+                                                        F.max("component").alias("most"))
+                    .where((F.col("n") > NEIGHBOURS) & (F.col("least") != F.col("most"))).select("order", "region"),
+                    "crowded-regions")
+    if not crowded.isEmpty():
+        rows = (rows.join(crowded, ["order", "region"]).select("node", "component", F.xxhash64("order", "region").alias("place"))
+                .join(sets.select("node", "shingles"), "node"))
+        groups = connected_components(crowded_links(rows, percent, slot_sets).union(groups))
     named = classes.join(groups, "node", "left").select(*same, F.coalesce("component", "node").alias("component_id"))
     return signed.join(named, same, "left").select(
         "doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))

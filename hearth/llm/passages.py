@@ -15,6 +15,7 @@ every run that differs, goes with its neighbours of the same key into a
 collection.  Keys and flags travel packed, one piece per chunk of texts.
 
 Null texts count as empty.  Texts shorter than ``length`` stay as they are.
+Rows that repeat a doc_id are texts of their own, and each gets a result.
 """
 
 from __future__ import annotations
@@ -27,7 +28,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hearth.llm.storage import saved
+from hearth.llm.storage import rows_apart, saved
 from hearth.llm.words import byte_values, prefix_hashes, slices, span_hashes, text_buffers
 
 GRAM = 64
@@ -270,6 +271,9 @@ def remove_repeats(documents: DataFrame, length: int = 200) -> DataFrame:
     Returns doc_id, n_bytes, spans (start and end of each removed run, in bytes)
     and kept, the remaining bytes; they may end inside a character.
     """
+    if (rows := rows_apart(documents)) is not None:
+        found = remove_repeats(rows.select(F.col("row").alias("doc_id"), "text"), length).withColumnRenamed("doc_id", "row")
+        return rows.select("row", "doc_id").join(found, "row").drop("row")
     chunks = saved(chunk_runs(documents, length), "passage-runs")
     ranges = (chunks.agg(F.sum("n_runs")).first()[0] or 0) // RANGE_ENTRIES + 1
     marked = saved(marked_runs(chunks, flagged(chunks, ranges)), "passage-marks")
