@@ -33,8 +33,14 @@ def with_date(orders: DataFrame, ts: str = "ts") -> DataFrame:
 
 
 def recent_filter(df: DataFrame, as_of, period: str, ts: str = "ts") -> DataFrame:
-    """Rows with ``as_of - period < ts < as_of``."""
+    """Rows with ``as_of - period < ts < as_of``.
+
+    A stored table is partitioned by the UTC ``date`` of ``ts``; of such a table
+    only the dates of the period are read.
+    """
     t = instant(as_of)
+    if "date" in df.columns:
+        df = df.where(F.col("date").between(F.to_date(minus_interval(t, period)), F.to_date(t)))
     return df.where((F.col(ts) > minus_interval(t, period)) & (F.col(ts) < t))
 
 

@@ -33,7 +33,7 @@ def period_overview(orders: DataFrame, as_of, period: str = "1 minute", retained
     t = instant(as_of)
     start_cur = minus_interval(t, period)
     start_prev = minus_interval(start_cur, period)
-    seen = orders.where((F.col("ts") < t) & (F.col("ts") > minus_interval(t, retained)))
+    seen = recent_filter(orders, t, retained)
     cur = F.col("ts") > start_cur
     prev = (F.col("ts") > start_prev) & (F.col("ts") <= start_cur)
     return seen.agg(

@@ -24,9 +24,10 @@ Folder layout below a pipeline root (see :class:`Layout`)::
     dispatches_latest/batch=...        latest assignment per order and batch
     changes/batch=...                  product change records as received
     catalogue_latest/batch=...         latest change per product and batch
-    windows/batch=...                  hopping-window updates
-    minutes/batch=...                  per-minute updates
-    running_total                      all-time order count
+    windows/batch=...                  hopping-window updates; beside them those
+                                       by late orders (windows_late)
+    minutes/batch=...                  per-minute updates, likewise
+    running_total/batch=...            all-time order count
     _checkpoints/<job>                 streaming checkpoints
 """
 
@@ -90,6 +91,11 @@ ORDERS_STORED = T.StructType([
 DISPATCHES_STORED = ("id string, courierId bigint, branchId bigint, ts timestamp, timestamp timestamp, "
                      "partition int, offset bigint, batch int")
 
+WINDOWS_STORED = "window_start timestamp, window_end timestamp, orders bigint, revenue double, batch int"
+
+# How much younger than an order others may be before it counts as late.
+GRACE = "1 hour"
+
 # An inner join's batch without data only evicts expired state, which the next
 # data batch does as well.
 DATA_BATCHES_ONLY = {"spark.sql.streaming.noDataMicroBatches.enabled": "false"}
@@ -270,9 +276,10 @@ def newest_lines(stored: DataFrame) -> DataFrame:
 
 def flat_lines(lines: DataFrame) -> DataFrame:
     """Lines that have a product, in flat reporting form."""
+    dates = [c for c in lines.columns if c == "date"]
     return lines.where("product IS NOT NULL").select(
         "orderId", "line_no", F.col("product.id").alias("productId"), "product.name", "product.category",
-        "product.image", F.col("product.price").alias("product_price"), "orderItem.quantity", "ts",
+        "product.image", F.col("product.price").alias("product_price"), "orderItem.quantity", "ts", *dates,
         F.col("orderItem.price").alias("line_price"))
 
 
@@ -301,7 +308,12 @@ def current_messages(spark: SparkSession, layout: Layout) -> DataFrame:
 
 def stored_items(spark: SparkSession, layout: Layout) -> DataFrame:
     """The enriched items table in its flat reporting form."""
-    return flat_lines(newest_lines(read_table(spark, layout.items))).drop("line_price")
+    return dated_items(spark, layout).drop("line_price", "date")
+
+
+def dated_items(spark: SparkSession, layout: Layout) -> DataFrame:
+    """The enriched items with their ``date``, by which reports read only what they need."""
+    return flat_lines(newest_lines(read_table(spark, layout.items)))
 
 
 def join_statuses(spark: SparkSession, status_records: DataFrame, layout: Layout,
@@ -389,38 +401,64 @@ def _seen_orders(spark: SparkSession, layout: Layout, before: str | None) -> Dat
     return stream if before is None else orders_op.before(stream, before)
 
 
+def window_totals(orders: DataFrame, size: str, slide: str) -> DataFrame:
+    """Order count and revenue of every window that holds an order."""
+    agg = (orders.groupBy(F.window("ts", size, slide).alias("w"))
+           .agg(F.count(F.lit(1)).alias("orders"), F.sum("price").alias("revenue")))
+    return agg.select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
+                      "orders", F.coalesce(F.col("revenue"), F.lit(0.0)).alias("revenue"))
+
+
 def hopping_windows(spark: SparkSession, layout: Layout, size: str = "60 seconds", slide: str = "1 second",
-                    before: str | None = None, trigger: dict | None = None) -> StreamingQuery:
+                    before: str | None = None, trigger: dict | None = None, table: str = "windows",
+                    grace: str = GRACE) -> StreamingQuery:
     """Order count and revenue per hopping window in one streaming aggregation.
 
     Runs in update mode: every micro-batch appends the windows it changed to
-    the ``windows`` table.  Orders count however late they arrive, so there is
-    no watermark; the state holds one row per ``slide`` of history.
+    ``table``.  The state holds only windows that ended less than ``grace`` before
+    the newest order; :func:`late_windows` counts what comes later than that.
     """
-    agg = (_seen_orders(spark, layout, before)
-           .groupBy(F.window("ts", size, slide).alias("w"))
-           .agg(F.count(F.lit(1)).alias("orders"), F.sum("price").alias("revenue")))
-    rows = agg.select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
-                      "orders", F.coalesce(F.col("revenue"), F.lit(0.0)).alias("revenue"))
+    rows = window_totals(_seen_orders(spark, layout, before).withWatermark("ts", grace), size, slide)
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        append_batch(batch, layout.windows, batch_id)
-    return _start(rows, "hopping_windows", layout, write, trigger, output_mode="update")
+        append_batch(batch, getattr(layout, table), batch_id)
+    return _start(rows, table, layout, write, trigger, output_mode="update", keep=True)
 
 
-def minute_totals(spark: SparkSession, layout: Layout, trigger: dict | None = None) -> StreamingQuery:
-    """Per-minute order count and revenue as a tumbling-window streaming
-    aggregation over all orders, late ones included; the state holds one row
-    per minute of history."""
-    agg = (orders_stream(spark, layout)
-           .groupBy(F.window("ts", "1 minute").alias("w"))
-           .agg(F.count(F.lit(1)).alias("orders"), F.sum("price").alias("revenue")))
-    rows = agg.select(F.col("w.start").alias("minute"), "orders",
-                      F.coalesce(F.col("revenue"), F.lit(0.0)).alias("revenue"))
+def late_windows(spark: SparkSession, layout: Layout, size: str = "60 seconds", slide: str = "1 second",
+                 before: str | None = None, trigger: dict | None = None, table: str = "windows",
+                 grace: str = GRACE) -> StreamingQuery:
+    """Counts anew, from the stored orders, the windows that late orders belong to.
+
+    An order is late if an earlier batch held one more than ``grace`` younger.  Only
+    the dates of such orders are read.
+    """
+    target = getattr(layout, table)
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        append_batch(batch, layout.minutes, batch_id)
-    return _start(rows, "minute_totals", layout, write, trigger, output_mode="update")
+        newest = batch.groupBy(F.col(BATCH_COLUMN).alias("ingested")).agg(F.max("ts").alias("newest"))
+        append_batch(newest, f"{target}_newest", batch_id)
+        last = batch.agg(F.max(BATCH_COLUMN)).first()[0]
+        seen = spark.read.parquet(f"{target}_newest").where(F.col("ingested") < last).agg(F.max("newest")).first()[0]
+        if seen is None:
+            return
+        late = batch.where(F.col("ts") < F.lit(seen) - F.expr(f"INTERVAL {grace}")).select("ts")
+        touched = late.select(F.window("ts", size, slide).alias("w")).select("w.start", "w.end").distinct().persist()
+        if not touched.isEmpty():
+            # A window may begin on one date and end on the next.
+            dates = touched.select(F.explode(F.array(F.to_date("start"), F.to_date("end"))).alias("date")).distinct()
+            orders = read_table(spark, layout.orders, ORDERS_STORED).join(dates, "date", "left_semi")
+            again = window_totals(orders if before is None else orders_op.before(orders, before), size, slide)
+            append_batch(again.join(touched, F.col("window_start") == F.col("start"), "left_semi"), f"{target}_late", batch_id)
+        touched.unpersist()
+    return _start(_seen_orders(spark, layout, before), f"late_{table}", layout, write, trigger, keep=True)
+
+
+def current_windows(spark: SparkSession, layout: Layout, table: str = "windows") -> DataFrame:
+    """Every window as counted last.  Counts only grow, so that is the largest."""
+    path = getattr(layout, table)
+    updates = read_or_empty(spark, path, WINDOWS_STORED).unionByName(read_or_empty(spark, f"{path}_late", WINDOWS_STORED))
+    return latest_by(updates, ["window_start"], [F.col("orders")], ["window_end", "orders", "revenue"])
 
 
 def running_total(spark: SparkSession, layout: Layout, before: str | None = None,
@@ -429,12 +467,5 @@ def running_total(spark: SparkSession, layout: Layout, before: str | None = None
     counts = _seen_orders(spark, layout, before).groupBy().agg(F.count(F.lit(1)).alias("totalOrders"))
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(layout.running_total)
+        append_batch(batch, layout.running_total, batch_id)
     return _start(counts, "running_total", layout, write, trigger, output_mode="complete")
-
-
-def latest_updates(updates: DataFrame, key: str) -> DataFrame:
-    """The newest update of every window from an update-mode table."""
-    cols = [c for c in updates.columns if c not in (key, BATCH_COLUMN)]
-    picked = updates.groupBy(key).agg(F.max_by(F.struct(*cols), F.col(BATCH_COLUMN)).alias("u"))
-    return picked.select(key, *[F.col(f"u.{c}").alias(c) for c in cols])
