@@ -96,8 +96,8 @@ WINDOWS_STORED = "window_start timestamp, window_end timestamp, orders bigint, r
 # How much younger than an order others may be before it counts as late.
 GRACE = "1 hour"
 
-# An inner join's batch without data only evicts expired state, which the next
-# data batch does as well.
+# A batch without data only evicts expired state here, which the next data batch
+# does as well.
 DATA_BATCHES_ONLY = {"spark.sql.streaming.noDataMicroBatches.enabled": "false"}
 # State that grows with every key ever seen is kept on disk, and a batch saves
 # only what it changed.
@@ -422,7 +422,7 @@ def hopping_windows(spark: SparkSession, layout: Layout, size: str = "60 seconds
 
     def write(batch: DataFrame, batch_id: int) -> None:
         append_batch(batch, getattr(layout, table), batch_id)
-    return _start(rows, table, layout, write, trigger, output_mode="update", keep=True)
+    return _start(rows, table, layout, write, trigger, "update", DATA_BATCHES_ONLY, keep=True)
 
 
 def late_windows(spark: SparkSession, layout: Layout, size: str = "60 seconds", slide: str = "1 second",
