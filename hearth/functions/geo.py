@@ -85,6 +85,38 @@ def point_in_polygon(lon: Column, lat: Column, rings: list[Ring]) -> Column:
     return F.coalesce(in_box & parity & ~touches, F.lit(False))
 
 
+def polygon_edges(wkt: Column) -> Column:
+    """Edges (x1, y1, x2, y2) of all rings of a column of WKT ``POLYGON`` texts.
+
+    Every ring closes itself.  Text that holds no numbers where a corner belongs fails the job.
+    """
+    def edges(corners: Column) -> Column:
+        def edge(corner: Column, i: Column) -> Column:
+            before = F.element_at(corners, F.when(i == 0, -1).otherwise(i))
+            return F.struct(before[0].alias("x1"), before[1].alias("y1"), corner[0].alias("x2"), corner[1].alias("y2"))
+        return F.transform(corners, edge)
+
+    def corner(pair: Column) -> Column:
+        return F.transform(F.split(F.trim(pair), r"\s+"), lambda number: number.cast("double"))
+
+    rings = F.regexp_extract_all(wkt, F.lit(r"\(([^()]*)\)"), F.lit(1))
+    return F.flatten(F.transform(rings, lambda ring: let(F.transform(F.split(ring, ","), corner), edges)))
+
+
+def point_in_edges(lon: Column, lat: Column, edges: Column) -> Column:
+    """:func:`point_in_polygon` for polygons that come as a column of edges."""
+    def touches(e: Column) -> Column:
+        return (((e["x2"] - e["x1"]) * (lat - e["y1"]) - (e["y2"] - e["y1"]) * (lon - e["x1"]) == 0)
+                & lon.between(F.least(e["x1"], e["x2"]), F.greatest(e["x1"], e["x2"]))
+                & lat.between(F.least(e["y1"], e["y2"]), F.greatest(e["y1"], e["y2"])))
+
+    def crosses(e: Column) -> Column:
+        slope = F.try_divide(e["x2"] - e["x1"], e["y2"] - e["y1"])
+        return ((lat < e["y1"]) != (lat < e["y2"])) & (lon < e["x1"] + (lat - e["y1"]) * slope)
+
+    return (F.size(F.filter(edges, crosses)) % 2 == 1) & ~F.exists(edges, touches)
+
+
 def _valid_position(lat: Column, lon: Column) -> Column:
     return (lat.isNotNull() & lon.isNotNull() & ~F.isnan(lat) & ~F.isnan(lon)
             & (lat >= -90) & (lat <= 90) & (lon >= -180) & (lon <= 180))
