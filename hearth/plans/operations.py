@@ -1,17 +1,13 @@
-"""Operator tools: ad-hoc SQL over the stored tables and a lateness audit."""
+"""Operator tools: ad-hoc SQL over the stored tables."""
 
 from __future__ import annotations
 
 import datetime as dt
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from hearth.operators import deliveries, statuses as statuses_op
-from hearth.operators.ranks import prior_max
 from hearth.plans import inputs
-from hearth.sources import decode, feeds
 
 # The four tables the shop's SQL console queries, by their usual names.
 SQL_TABLES = ("orders", "order_items_enriched", "orders_enriched", "delivery_statuses")
@@ -49,76 +45,3 @@ def sql_query(spark: SparkSession, source: str, statement: str = DEFAULT_STATEME
     """An ad-hoc statement over the orders, items, enriched-orders and delivery tables."""
     bound = args if args is not None else {"as_of": dt.datetime(2026, 3, 3, 15, 0, 0)}
     return run_sql(spark, statement, stored_tables(spark, source), bound)
-
-
-# Lateness audit ------------------------------------------------------------
-
-# Allowances of the stream jobs: order windows accept rows until window end
-# plus 60 s, the order-status join keeps rows for 4 hours.
-WINDOW_GRACE_S = 60
-WINDOW_SIZE_S = 60
-JOIN_GRACE_S = 4 * 3600
-
-
-def _arrivals(spark: SparkSession, source: str, name: str, trigger_s: int) -> DataFrame:
-    d = decode.decode_events(inputs.feed(spark, source, name), name).where(F.col("reason") == "valid")
-    return d.select(F.lit(name).alias("feed"), "ts",
-                    F.floor(F.unix_millis("timestamp") / F.lit(trigger_s * 1000)).cast("long").alias("mb"))
-
-
-def _watermarks(arrivals: DataFrame, grace_s: int) -> DataFrame:
-    """Watermark in force during each micro-batch: the largest event time of
-    all earlier micro-batches minus the grace."""
-    per_batch = arrivals.groupBy("mb").agg(F.max("ts").alias("max_ts"))
-    seen = prior_max(per_batch, "mb", "max_ts", "seen")
-    return seen.select("mb", F.timestamp_add("SECOND", F.lit(-grace_s), F.col("seen")).alias("wm"))
-
-
-def late_data(spark: SparkSession, source: str, trigger_s: int = 1) -> DataFrame:
-    """How many records a stream reading the topics in arrival order would drop.
-
-    Records are cut into micro-batches of ``trigger_s`` seconds of arrival
-    time.  The watermark during a batch is the largest event time seen in
-    earlier batches minus the grace.  A hopping-window row is dropped when
-    every window holding it has ended by the watermark; a join row is
-    dropped when it is older than the join's watermark, the smaller of the
-    two inputs' watermarks.  The per-batch tables are bounded by the span
-    of arrival times, not by the data size.
-
-    This models a live stream, where a batch without data advances the
-    watermark between arrivals.  A query catching up on a backlog filters
-    each batch with the previous batch's watermark and so drops fewer rows.
-    """
-    orders = _arrivals(spark, source, feeds.ORDER_FEED, trigger_s)
-    statuses = _arrivals(spark, source, feeds.STATUS_FEED, trigger_s)
-
-    win_wm = _watermarks(orders, WINDOW_GRACE_S)
-    w = orders.join(win_wm, "mb", "left")
-    last_end = F.timestamp_add("SECOND", F.lit(WINDOW_SIZE_S), F.date_trunc("second", F.col("ts")))
-    windows = w.select(F.lit("order_feed").alias("feed"), F.lit("hopping_window").alias("operator"),
-                       F.lit(WINDOW_GRACE_S).alias("grace_seconds"),
-                       (F.col("ts") < F.col("wm")).alias("late"), (last_end <= F.col("wm")).alias("dropped"))
-
-    o_wm = _watermarks(orders, JOIN_GRACE_S).withColumnRenamed("wm", "wo")
-    s_wm = _watermarks(statuses, JOIN_GRACE_S).withColumnRenamed("wm", "ws")
-    join_wm = o_wm.join(s_wm, "mb", "full").select("mb", F.least("wo", "ws").alias("wm"))
-    both = orders.unionByName(statuses)
-    j = both.join(join_wm, "mb", "left")
-    joins = j.select("feed", F.lit("order_status_join").alias("operator"), F.lit(JOIN_GRACE_S).alias("grace_seconds"),
-                     (F.col("ts") < F.col("wm")).alias("late"), (F.col("ts") < F.col("wm")).alias("dropped"))
-
-    rows = reduce(DataFrame.unionByName, [windows, joins])
-    return rows.groupBy("feed", "operator", "grace_seconds").agg(
-        F.count(F.lit(1)).alias("records"),
-        F.count_if(F.coalesce(F.col("late"), F.lit(False))).alias("late_records"),
-        F.count_if(F.coalesce(F.col("dropped"), F.lit(False))).alias("dropped_records"))
-
-
-def dropped_by_watermark(query) -> int:
-    """Rows a running streaming query dropped as too late, from its progress reports."""
-    total = 0
-    for progress in query.recentProgress:
-        for op in progress.get("stateOperators", []) if isinstance(progress, dict) else progress.stateOperators:
-            value = op.get("numRowsDroppedByWatermark", 0) if isinstance(op, dict) else op.numRowsDroppedByWatermark
-            total += int(value or 0)
-    return total

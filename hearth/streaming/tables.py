@@ -50,6 +50,8 @@ def read_or_empty(spark: SparkSession, path: str, schema: T.StructType | str) ->
 
 def stream_stored(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """The batches of a stored table as a stream; the table may not exist yet."""
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark._jsc.hadoopConfiguration()).mkdirs(folder)
     return spark.readStream.schema(schema).option("basePath", path).parquet(f"{path}/{BATCH_COLUMN}=*")
 
 
