@@ -103,3 +103,22 @@ def order_destination(orders: DataFrame, diners: DataFrame) -> DataFrame:
                           F.col("lon").cast("double").alias("lon"))
     return orders.select("id", "userId").join(homes, "userId", "left").select("id", "userId", "lat", "lon")
 
+
+
+def lost_orders(orders: DataFrame, order_records: DataFrame, statuses: DataFrame, pings: DataFrame,
+                dispatches: DataFrame) -> DataFrame:
+    """Order ids that kitchen, couriers or trackers report but the orders table lacks.
+
+    ``orderRecords`` counts the raw order records keyed by the id: with none the order
+    never arrived, with some it could not be read.  The reports are valid ones, repeats
+    included; last status and branch are those with the greatest time, then the later arrival.
+    """
+    newest = F.struct("ts", "timestamp", "partition", "offset")
+    reports = (statuses.select("id", "ts", "status", newest.alias("told"))
+               .unionByName(dispatches.select("id", "ts", "branchId", newest.alias("sent")), allowMissingColumns=True)
+               .unionByName(pings.select("id", "ts"), allowMissingColumns=True))
+    seen = reports.groupBy("id").agg(F.min("ts").alias("firstSeen"), F.max("ts").alias("lastSeen"),
+                                     F.max_by("status", "told").alias("lastStatus"), F.max_by("branchId", "sent").alias("branchId"))
+    records = order_records.groupBy(F.col("key").alias("id")).agg(F.count("*").alias("records"))
+    return (seen.join(orders.select("id"), "id", "left_anti").join(records, "id", "left")
+            .select("id", F.coalesce("records", F.lit(0)).alias("orderRecords"), "firstSeen", "lastSeen", "lastStatus", "branchId"))

@@ -36,9 +36,14 @@ def pings(spark: SparkSession, source: str) -> DataFrame:
     return deliveries.valid_pings(decode.decode_pings(feed(spark, source, feeds.PING_FEED)))
 
 
+def dispatch_events(spark: SparkSession, source: str) -> DataFrame:
+    """Valid courier and branch assignments, repeats included."""
+    return decode.decode_dispatches(feed(spark, source, feeds.DISPATCH_FEED)).where("reason = 'valid'")
+
+
 def dispatches(spark: SparkSession, source: str) -> DataFrame:
     """The latest courier and branch of every order."""
-    return couriers.latest_dispatches(decode.decode_dispatches(feed(spark, source, feeds.DISPATCH_FEED)))
+    return couriers.latest_dispatches(dispatch_events(spark, source))
 
 
 def issues(spark: SparkSession, source: str) -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hearth.operators import orders as orders_op, reports, windows
+from hearth.operators import diners as diners_op, orders as orders_op, reports, windows
 from hearth.plans import inputs
 from hearth.plans.inputs import DEFAULT_AS_OF, END_OF_FEED
 from hearth.sources import feeds
@@ -102,6 +102,18 @@ def order_window_overview(spark: SparkSession, source: str, as_of: str = DEFAULT
     return windows.window_overview(wins, total, as_of, size_s)
 
 
+def diner_report(spark: SparkSession, source: str) -> DataFrame:
+    """Orders, revenue and last order per person, double registrations merged."""
+    return diners_op.diner_report(inputs.orders(spark, source), feeds.read_table(spark, source, feeds.DINERS))
+
+
+def lost_orders(spark: SparkSession, source: str) -> DataFrame:
+    """Orders that other feeds report but the orders table lacks."""
+    return orders_op.lost_orders(inputs.orders(spark, source), feeds.read_feed(spark, source, feeds.ORDER_FEED),
+                                 inputs.statuses(spark, source), inputs.pings(spark, source),
+                                 inputs.dispatch_events(spark, source))
+
+
 # Reference SQL (DuckDB) for the jobs above, at their default parameters.
 _REF = inputs.REFERENCE_CTES
 _AS_OF = "TIMESTAMP '2026-03-03 15:00:00'"
@@ -204,3 +216,30 @@ SELECT coalesce((SELECT orders FROM cur), 0) AS currentOrders,
        coalesce((SELECT orders FROM prev), 0) AS previousOrders,
        coalesce((SELECT revenue FROM prev), 0.0) AS previousRevenue,
        (SELECT count(*) FROM orders WHERE ts < {_AS_OF}) AS totalOrders"""
+
+DINER_REPORT_SQL = _REF + r""", members AS (
+  SELECT id, CASE WHEN mail <> '' THEN min(id) OVER (PARTITION BY mail) ELSE id END AS personId
+  FROM (SELECT id, lower(regexp_replace(email, '^\s+|\s+$', '', 'g')) AS mail FROM diners))
+SELECT m.personId, count(DISTINCT m.id) AS accounts, count(o.id) AS orders, coalesce(sum(o.price), 0.0) AS revenue,
+       max(o.ts) AS lastOrder
+FROM members m FULL JOIN orders o ON o.userId = m.id GROUP BY m.personId"""
+
+LOST_ORDERS_SQL = _REF + f""", dispatch_raw AS ({inputs.sql_feed('dispatch_feed')}),
+dispatched AS (
+  SELECT json_extract_string(j, '$.id') AS id, {inputs.sql_instant("json_extract_string(j, '$.updatedAt')")} AS ts,
+         try_cast(json_extract_string(j, '$.branchId') AS BIGINT) AS branchId, arrival, "partition", "offset"
+  FROM dispatch_raw WHERE j IS NOT NULL),
+branches AS (
+  SELECT * FROM dispatched WHERE id <> '' AND ts IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY id ORDER BY ts DESC, arrival DESC, "partition" DESC, "offset" DESC) = 1),
+last_statuses AS (
+  SELECT * FROM statuses
+  QUALIFY row_number() OVER (PARTITION BY id ORDER BY ts DESC, arrival DESC, "partition" DESC, "offset" DESC) = 1),
+seen AS (
+  SELECT id, min(ts) AS firstSeen, max(ts) AS lastSeen
+  FROM (SELECT id, ts FROM statuses UNION ALL SELECT id, ts FROM pings
+        UNION ALL SELECT id, ts FROM dispatched WHERE id <> '' AND ts IS NOT NULL) GROUP BY id)
+SELECT id, (SELECT count(*) FROM order_feed f WHERE f.key = seen.id) AS orderRecords, firstSeen, lastSeen,
+       s.status AS lastStatus, b.branchId
+FROM seen LEFT JOIN last_statuses s USING (id) LEFT JOIN branches b USING (id)
+WHERE id NOT IN (SELECT id FROM orders)"""
