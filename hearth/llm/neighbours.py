@@ -27,6 +27,8 @@ BUILD_BEAM = 64
 SEARCH_BEAM = 96
 BATCH = 512
 SHARD_VECTORS = 8192
+# So many blocks of queries search a shard in one task.
+TASK_BLOCKS = 8
 
 
 def search_layer(vectors: np.ndarray, links: np.ndarray, queries: np.ndarray, entries: np.ndarray,
@@ -252,8 +254,17 @@ def nearest(queries: DataFrame, vectors: DataFrame, k: int = 5) -> DataFrame:
                                                  ["query_id", "vec_id", "score"])
 
     targets = saved(usable(queries), "vector-queries")
-    blocks = targets.repartition(-(-targets.count() // BATCH) or 1).mapInArrow(pack, "length int, query_ids binary, queries binary")
-    found = graphs.join(blocks, "length").mapInArrow(search, "query_id long, vec_id long, score double")
+    count = -(-targets.count() // BATCH) or 1
+    blocks = targets.repartition(count).mapInArrow(pack, "length int, query_ids binary, queries binary")
+    # Every block meets every shard, each in a task of its own, which gets a copy of
+    # the shard's graph for so many blocks.
+    shards, parts = (graphs.agg(F.max("shard")).first()[0] or 0) + 1, -(-count // TASK_BLOCKS)
+    keys = ["length", "shard", "part"]
+    everywhere = (blocks.withColumn("part", F.pmod(F.xxhash64("query_ids"), F.lit(parts)).cast("int"))
+                  .withColumn("shard", F.explode(F.sequence(F.lit(0), F.lit(shards - 1)))))
+    copies = graphs.withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(parts - 1))))
+    found = (copies.repartition(shards * parts, *keys).join(everywhere.repartition(shards * parts, *keys), keys)
+             .mapInArrow(search, "query_id long, vec_id long, score double"))
     best = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return (found.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k)
             .select("query_id", "rank", "vec_id", "score"))
