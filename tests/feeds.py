@@ -60,3 +60,14 @@ def folder(**topics) -> str:
         ("id", pa.int64()), ("lat", pa.decimal128(10, 8)), ("lon", pa.decimal128(10, 8))])),
         os.path.join(path, "diners.parquet"))
     return path
+
+
+def in_folders(source: str) -> str:
+    """The same topics, each as a folder of parquet files."""
+    path = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    for name in os.listdir(source):
+        table = pq.read_table(os.path.join(source, name))
+        os.mkdir(os.path.join(path, name))
+        for part, first in enumerate(range(0, max(1, len(table)), 2)):
+            pq.write_table(table.slice(first, 2), os.path.join(path, name, f"part-{part:05}.parquet"))
+    return path
