@@ -29,7 +29,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hearth.llm.storage import rows_apart, saved
-from hearth.llm.words import byte_values, prefix_hashes, slices, span_hashes, text_buffers
+from hearth.llm.words import byte_values, mix, prefix_hashes, slices, span_hashes, text_buffers
 
 GRAM = 64
 MAX_RUN = 256
@@ -80,7 +80,8 @@ def string_runs(data: np.ndarray, offsets: np.ndarray, length: int) -> tuple[np.
     places = np.sort((kinds << 32) + spots)
     own = np.searchsorted(values, keys[first]) << 32
     held = np.searchsorted(places, own + last) - np.searchsorted(places, own + first)
-    return (owner[first], first - offsets[owner[first]], count, keys[first],
+    # Least hashes crowd near zero; mixed, they spread evenly over ranges of keys.
+    return (owner[first], first - offsets[owner[first]], count, mix(keys[first]),
             span_hashes(sums, first, first + count + length - 1), held > 1)
 
 

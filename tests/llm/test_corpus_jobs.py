@@ -270,3 +270,10 @@ def test_repeated_passages_against_brute_force(documents, nothing):
         assert bytes(found[i].kept) == np.frombuffer(own, np.uint8)[~gone].tobytes()
         assert sum(s.end - s.start for s in found[i].spans) == gone.sum() and found[i].n_bytes == len(own)
     assert passages.remove_repeats(nothing).count() == 0
+
+
+def test_passage_keys_spread_over_their_ranges():
+    data = np.random.default_rng(5).integers(97, 123, 200_000).astype(np.uint8)
+    keys = passages.string_runs(data, np.array([0, len(data)]), 200)[3]
+    shares = np.histogram((keys >> np.uint64(60)).astype(int), bins=range(17))[0] / len(keys)
+    assert len(keys) > 1000 and shares.max() < 0.1
