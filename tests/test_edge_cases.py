@@ -210,6 +210,16 @@ def test_vincenty_reference_line(spark):
     assert r.zero == 0.0 and r.bad is None
 
 
+def test_route_shares_what_a_trip_has_in_common(spark):
+    src = folder(order_feed=[record("a", order("a", "2026-03-03T14:00:00+00:00"), 0, "2026-03-03T14:00:01Z")],
+                 status_feed=[record("a", status("a", "2026-03-03T14:10:00+00:00", "OUT_FOR_DELIVERY"), 0, "2026-03-03T14:10:01Z")])
+    route = deliveries.route_points(spark, src)
+    plan = route._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("ASIN(") == 1 and plan.index("ASIN(") > plan.index("Generate explode(")
+    last = route.orderBy(F.desc("step")).first()
+    assert (last.lat, last.lon, last.status) == (12.97, 77.60, "DELIVERED")
+
+
 def test_zero_length_trip(spark):
     from hearth.functions.geo import KITCHEN_LAT, KITCHEN_LON
     src = folder(order_feed=[record("a", order("a", "2026-03-03T14:00:00+00:00", lat=str(KITCHEN_LAT),
