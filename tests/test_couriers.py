@@ -43,6 +43,13 @@ def test_track_carries_distance_over_chunks_and_lost_positions(spark):
     assert (speed["b"].pings, speed["b"].metres, speed["b"].seconds, speed["b"].speedRatio) == (1, 0.0, None, None)
 
 
+def test_feed_is_decoded_and_measured_once(spark):
+    src = folder(ping_feed=feed([ping("a", "10:00:00", "0.0", "10.00"), ping("a", "10:20:00", "0.0", "10.01")]))
+    track = couriers.delivery_track(spark, src)
+    assert not [file for file in track.inputFiles() if "ping_feed" in file]
+    assert [r.metres for r in track.orderBy("seq").collect()] == pytest.approx([0, STEP], abs=0.01)
+
+
 def test_metres_never_fall(spark, sf01):
     rows = couriers.delivery_track(spark, sf01).select("id", "seq", "ts", "metres").orderBy("id", "seq").collect()
     for before, after in zip(rows, rows[1:]):
