@@ -210,6 +210,14 @@ def test_vincenty_reference_line(spark):
     assert r.zero == 0.0 and r.bad is None
 
 
+def test_geodesic_iterates_only_while_it_moves(spark):
+    # Each pair ends its own iteration, so more steps change nothing; an expression would fold over every one.
+    df = spark.createDataFrame([(0.0, 10.0, 0.0, 10.01), (0.0, 10.0, None, 10.01), (0.0, 10.0, 0.0, 10.0)],
+                               "a double, b double, c double, d double")
+    few, many = (df.select(geodesic_metres(*map(F.col, "abcd"), iterations=n).alias("m")) for n in (20, 50_000_000))
+    assert [r.m for r in many.collect()] == [r.m for r in few.collect()] == [pytest.approx(1113.19491), None, 0.0]
+
+
 def test_route_shares_what_a_trip_has_in_common(spark):
     src = folder(order_feed=[record("a", order("a", "2026-03-03T14:00:00+00:00"), 0, "2026-03-03T14:00:01Z")],
                  status_feed=[record("a", status("a", "2026-03-03T14:10:00+00:00", "OUT_FOR_DELIVERY"), 0, "2026-03-03T14:10:01Z")])
