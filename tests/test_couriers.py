@@ -71,7 +71,9 @@ def test_reports_use_the_last_assignment(spark):
     assert {tuple(r)[:3] for r in runs.ingest_dispatches(spark, src).collect()} == {("a", 8, 2), ("b", None, 2)}
     branches = {r.branchId: tuple(r)[2:] for r in couriers.branch_report(spark, src).collect()}
     assert branches == {2: (2, 40.0, 20.0, 1, 30.0), None: (1, 0.0, 0.0, 0, None)}
-    assert [tuple(r) for r in couriers.courier_report(spark, src).collect()] == [(8, 1, 1, 600.0, 600.0, None)]
+    report = couriers.courier_report(spark, src)
+    assert [tuple(r) for r in report.collect()] == [(8, 1, 1, 600.0, 600.0, None)]
+    assert not [file for file in report.inputFiles() if "ping_feed" in file]  # its speeds come from stored tracks
 
 
 def test_causes_count_from_the_current_status_on(spark):
