@@ -2,7 +2,7 @@
 
 import pytest
 
-from hearth.plans import couriers, items, kitchen
+from hearth.plans import couriers, inputs, items, kitchen
 from hearth.streaming import runs
 
 from feeds import change, folder, order, product, record, status
@@ -50,6 +50,12 @@ def test_feed_is_decoded_and_measured_once(spark):
     assert [r.metres for r in track.orderBy("seq").collect()] == pytest.approx([0, STEP], abs=0.01)
 
 
+def test_coordinates_are_read_once(spark):
+    pings = inputs.pings(spark, folder(ping_feed=feed([ping("a", "10:00:00", "0.5", "10.0")])))
+    assert [(r.deliveryLat, r.location.lon) for r in pings.collect()] == [(0.5, 10.0)]
+    assert pings._jdf.queryExecution().optimizedPlan().toString().count(".deliveryLat as double)") == 1
+
+
 def test_metres_never_fall(spark, sf01):
     rows = couriers.delivery_track(spark, sf01).select("id", "seq", "ts", "metres").orderBy("id", "seq").collect()
     for before, after in zip(rows, rows[1:]):
