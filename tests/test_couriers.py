@@ -1,7 +1,10 @@
 """Courier, branch, basket and stuck-cause jobs on small made-up topics with hand-computed results."""
 
 import pytest
+from pyspark.sql import Window
+from pyspark.sql import functions as F
 
+from hearth.functions.geo import covered_metres
 from hearth.plans import couriers, inputs, items, kitchen
 from hearth.streaming import runs
 
@@ -50,6 +53,21 @@ def test_feed_is_decoded_and_measured_once(spark):
     assert [r.metres for r in track.orderBy("seq").collect()] == pytest.approx([0, STEP], abs=0.01)
 
 
+def test_running_distance_goes_on_over_batches_without_another_shuffle(spark):
+    rows = spark.range(9).selectExpr("id div 5 AS track", "id", "id * 0.01D AS lon")
+    order = Window.partitionBy("track").orderBy("id")
+    zero = F.lit(0.0)
+    numbered = rows.withColumns({"row": F.row_number().over(order), "before": F.lag("lon").over(order)})
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "2")
+    try:
+        covered = numbered.withColumn("metres", covered_metres(F.col("row"), zero, F.col("before"), zero, F.col("lon")))
+        found = [r.metres for r in covered.orderBy("id").collect()]
+    finally:
+        spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+    assert found == pytest.approx([i * STEP for i in (0, 1, 2, 3, 4, 0, 1, 2, 3)], abs=0.01)
+    assert covered._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 1
+
+
 def test_coordinates_are_read_once(spark):
     pings = inputs.pings(spark, folder(ping_feed=feed([ping("a", "10:00:00", "0.5", "10.0")])))
     assert [(r.deliveryLat, r.location.lon) for r in pings.collect()] == [(0.5, 10.0)]
